@@ -20,6 +20,9 @@ from candlewise.operators import forecast as FC
 from candlewise.operators.sentiment import score_comments
 from candlewise.params import DEFAULT_AS_OF_MS, HOURS
 from candlewise.plans import series as S
+from candlewise.plans import stores as ST
+from candlewise.plans.dashboard import dashboard
+from candlewise.schemas import CANDLE, COMMENT
 from candlewise.sources.tables import read_table
 from candlewise.sources.workspace import work_dir
 
@@ -124,14 +127,8 @@ def input_status_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT
 def compact_comment_store_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Writes the comment store with one row per id to ``target`` and returns it."""
     target = target or work_dir(spark, "comment_store")
-    compacted = M.compact_comments(read_table(spark, data_dir, "comment_store"))
-    write_by_event_date(compacted, F.to_date(F.timestamp_seconds("created_utc")), target)
-    return spark.read.parquet(target).drop("event_date")
-
-
-def write_by_event_date(df: DataFrame, event_date, target: str, mode: str = "overwrite") -> None:
-    """Writes a table partitioned by ``event_date``."""
-    df.withColumn("event_date", event_date).write.mode(mode).partitionBy("event_date").parquet(target)
+    ST.compact_comment_store(spark, read_table(spark, data_dir, "comment_store"), target)
+    return ST.read_store(spark, target, COMMENT).drop("event_date")
 
 
 # ---- modelling ---------------------------------------------------------------
@@ -237,3 +234,59 @@ def recursive_forecast_job(spark: SparkSession, data_dir: str, as_of_ms: int = D
     """Ten-step forecasts with each symbol's fitted model."""
     scaled, stats, _, models = _fitted(spark, data_dir, as_of_ms, hours)
     return FC.recursive_forecast(FE.seed_window(scaled), models, stats)
+
+
+# ---- outputs -------------------------------------------------------------------
+
+def dashboard_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
+                  hours: float = HOURS, run_dir: str | None = None) -> DataFrame:
+    """The whole dashboard analysis; models, scalers and the series are saved in ``run_dir``."""
+    run_dir = run_dir or work_dir(spark, "dashboard")
+    return dashboard(spark, *_inputs(spark, data_dir), as_of_ms, run_dir, hours)
+
+
+def export_series_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
+                      hours: float = HOURS, target: str | None = None) -> DataFrame:
+    """Writes candlestick and sentiment chart records as JSON, a folder per symbol and series."""
+    from candlewise.sources.exports import export_records, read_records
+    target = target or work_dir(spark, "export")
+    export_records(S.chart_series(model_series_job(spark, data_dir, as_of_ms, hours)), target)
+    return read_records(spark, target)
+
+
+def price_sentiment_history_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the joined series over all stored minutes, partitioned by date, and returns it."""
+    target = target or work_dir(spark, "history")
+    history = S.price_sentiment_history(*_inputs(spark, data_dir))
+    history.write.mode("overwrite").partitionBy("event_date").parquet(target)
+    return spark.read.parquet(target).select(*S.SERIES_COLUMNS)
+
+
+# ---- collection and stores --------------------------------------------------------
+
+def collect_candles_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publishes one candle message per landed poll to a file sink and returns the messages."""
+    target = target or work_dir(spark, "candle_topic")
+    ST.write_topic(ST.collect_candles(read_table(spark, data_dir, "kline_polls")), target)
+    return spark.read.parquet(target)
+
+
+def collect_comments_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publishes the kept, flattened comments of the raw feed to a file sink and returns them."""
+    target = target or work_dir(spark, "comment_topic")
+    ST.write_topic(ST.collect_comments(read_table(spark, data_dir, "comment_feed")), target)
+    return spark.read.parquet(target)
+
+
+def backfill_comment_store_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Loads the raw feed into a new comment store and returns its rows."""
+    target = target or work_dir(spark, "comment_store")
+    ST.backfill_comment_store(read_table(spark, data_dir, "comment_feed"), target)
+    return ST.read_store(spark, target, COMMENT).drop("event_date")
+
+
+def backfill_candle_store_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Builds a candle store from landed polls and returns its rows."""
+    target = target or work_dir(spark, "candle_store")
+    ST.backfill_candle_store(read_table(spark, data_dir, "kline_polls"), target)
+    return ST.read_store(spark, target, CANDLE).drop("event_date")
