@@ -240,6 +240,81 @@ SELECT r.symbol, CAST(r.step AS INTEGER) AS step, n.last_x + r.step * 300000 AS
 FROM r JOIN n USING (symbol)
 """
 
+ALL_MENTIONS = f"""
+SELECT {COMMENT_COLS} FROM comment_store
+WHERE created_utc IS NOT NULL
+  AND coalesce(regexp_matches(body, {BTC}), false) AND coalesce(regexp_matches(submission_title, {BTC}), false)
+"""
+
+HISTORY_CANDLES = f"""
+SELECT symbol, open_time AS x, CAST(open AS DOUBLE) AS o, CAST(high AS DOUBLE) AS h, CAST(low AS DOUBLE) AS l,
+       CAST(close AS DOUBLE) AS c, volume, open_time - (open_time % 60000) AS bucket
+FROM ({DEDUP_CANDLE_SNAPSHOTS}) d
+"""
+
+PRICE_SENTIMENT_HISTORY = _joined(HISTORY_CANDLES, _minute_sentiment(ALL_MENTIONS))
+
+STREAM_MINUTE_SENTIMENT = f"SELECT * FROM {_minute_sentiment(ALL_MENTIONS)} ms"
+
+STREAM_SCORE_COMMENTS = f"""
+WITH c AS (SELECT id, created_utc, concat_ws(' ', submission_title, body) AS text
+           FROM comment_store WHERE id IS NOT NULL)
+SELECT c.id, c.created_utc, s.polarity FROM c JOIN {_text_scores("SELECT text FROM c")} s ON s.text = c.text
+"""
+
+COMMUNITIES_SQL = "('cryptocurrency', 'cryptomoonshots', 'cryptomarkets', 'cryptocurrencyico')"
+
+BACKFILL_COMMENT_STORE = f"""
+SELECT id, name, author.name AS author, body, subreddit_id, subreddit.display_name AS subreddit,
+       ups AS upvotes, downs AS downvotes,
+       CASE WHEN over_18 THEN 'true' WHEN NOT over_18 THEN 'false' END AS over_18,
+       created_utc, permalink, submission.id AS submission_id, submission.title AS submission_title
+FROM comment_feed
+WHERE lower(subreddit.display_name) IN {COMMUNITIES_SQL} AND created_utc > 1714953600.0
+"""
+
+POLL_CANDLES = """
+SELECT symbol, polled_at,
+       TRY_CAST(json_extract_string(r, '$[0][0]') AS BIGINT) AS open_time,
+       json_extract_string(r, '$[0][1]') AS open, json_extract_string(r, '$[0][2]') AS high,
+       json_extract_string(r, '$[0][3]') AS low, json_extract_string(r, '$[0][4]') AS close,
+       json_extract_string(r, '$[0][5]') AS volume,
+       TRY_CAST(json_extract_string(r, '$[0][6]') AS BIGINT) AS close_time,
+       TRY_CAST(json_extract_string(r, '$[0][8]') AS INTEGER) AS num_trade
+FROM (SELECT symbol, polled_at, CASE WHEN json_valid(response) THEN response END AS r FROM kline_polls) p
+"""
+
+_TIE_AFTER_TRADES = TIE.split(", ", 1)[1]
+
+BACKFILL_CANDLE_STORE = f"""
+SELECT {CANDLE_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, open_time
+                               ORDER BY num_trade DESC NULLS LAST, polled_at DESC, {_TIE_AFTER_TRADES}) AS rn
+  FROM ({POLL_CANDLES}) k WHERE symbol IS NOT NULL AND open_time IS NOT NULL) t
+WHERE rn = 1
+"""
+
+UPSERT_CANDLE_STORE = f"""
+WITH u AS (
+  SELECT {CANDLE_COLS}, 1 AS is_new, polled_at AS polled FROM ({POLL_CANDLES}) k
+  WHERE symbol IS NOT NULL AND open_time IS NOT NULL
+  UNION ALL
+  SELECT {CANDLE_COLS}, 0, NULL FROM candle_store WHERE symbol IS NOT NULL AND open_time IS NOT NULL)
+SELECT {CANDLE_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, open_time
+                               ORDER BY num_trade DESC NULLS LAST, is_new DESC, polled DESC NULLS LAST,
+                                        {_TIE_AFTER_TRADES}) AS rn
+  FROM u) t
+WHERE rn = 1
+"""
+
+RUN_INGEST = """
+SELECT topic, count(*) AS stored_rows,
+       sum(CASE WHEN value IS NULL THEN 1 WHEN NOT json_valid(decode(value)) THEN 1
+                WHEN json_type(decode(value)) <> 'OBJECT' THEN 1 ELSE 0 END) AS all_null_rows
+FROM topic_messages WHERE topic IN ('reddit', 'binance') GROUP BY topic
+"""
+
 QUERIES = {
     "recent_candles": RECENT_CANDLES,
     "mention_comments": MENTION_COMMENTS,
@@ -263,4 +338,13 @@ QUERIES = {
     "seed_window": SEED_WINDOW,
     "evaluate_saved_model": EVALUATE_SAVED_MODEL,
     "forecast_with_saved_model": FORECAST_WITH_SAVED_MODEL,
+    "price_sentiment_history": PRICE_SENTIMENT_HISTORY,
+    "stream_minute_sentiment": STREAM_MINUTE_SENTIMENT,
+    "stream_candles": DEDUP_CANDLE_SNAPSHOTS,
+    "stream_join_sentiment": PRICE_SENTIMENT_HISTORY,
+    "stream_score_comments": STREAM_SCORE_COMMENTS,
+    "backfill_comment_store": BACKFILL_COMMENT_STORE,
+    "backfill_candle_store": BACKFILL_CANDLE_STORE,
+    "upsert_candle_store": UPSERT_CANDLE_STORE,
+    "run_ingest": RUN_INGEST,
 }

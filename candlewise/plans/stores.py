@@ -98,39 +98,31 @@ def backfill_candle_store(polls: DataFrame, target: str) -> None:
     write_store(newest_snapshots(polls), target, candle_event_date(), mode="overwrite")
 
 
-def _replace_partitions(spark: SparkSession, staged: str, target: str, schema) -> None:
-    """Replaces the date partitions of ``target`` that ``staged`` holds."""
-    rows = read_store(spark, staged, schema)
-    with_dynamic_overwrite(spark, lambda: rows.write.mode("overwrite").partitionBy("event_date").parquet(target))
-
-
-def with_dynamic_overwrite(spark: SparkSession, action) -> None:
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        action()
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
-def upsert_candle_store(spark: SparkSession, store: str, polls: DataFrame, staging: str) -> None:
+def _replace_partitions(spark: SparkSession, staged: str, target: str, schema, everything: bool = False) -> None:
+    """Replaces the date partitions of ``target`` that ``staged`` holds, or all of them."""
+    (read_store(spark, staged, schema).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if everything else "dynamic")
+     .partitionBy("event_date").parquet(target))
+
+
+def upsert_candle_store(spark: SparkSession, store: str, polls: DataFrame, staging: str,
+                        whole_store: bool = False) -> None:
     """Merges new poll snapshots into the candle store in place.
 
     For every ``(symbol, open_time)`` the row with the most trades is kept; a
     new row wins a tie with a stored one, and the latest poll wins among new
     rows. Only the date partitions that receive new rows are rewritten:
     the merged rows of those dates go to ``staging`` first and then replace
-    the store's partitions. Running the merge again with the same polls
-    changes nothing.
+    the store's partitions. A store kept by this merge holds one row per
+    minute; ``whole_store`` also reduces every other date of a store that
+    was filled by ingest, with its replays and open snapshots, to one row
+    per minute. Running the merge again with the same polls changes nothing.
     """
     new = (project_kline(polls).where(F.col("symbol").isNotNull() & F.col("open_time").isNotNull())
            .withColumn("event_date", candle_event_date()))
-    dates = new.select("event_date").distinct()
-    stored = read_store(spark, store, CANDLE).join(dates, "event_date", "left_semi")
+    stored = read_store(spark, store, CANDLE).where(F.col("symbol").isNotNull() & F.col("open_time").isNotNull())
+    if not whole_store:
+        stored = stored.join(new.select("event_date").distinct(), "event_date", "left_semi")
     both = (stored.select(*CANDLE_COLUMNS, F.lit(0).alias("_new"),
                           F.lit(None).cast("timestamp").alias("_polled"))
             .unionByName(new.select(*CANDLE_COLUMNS, F.lit(1).alias("_new"),
@@ -138,7 +130,7 @@ def upsert_candle_store(spark: SparkSession, store: str, polls: DataFrame, stagi
     merged = dedup_snapshots(both, tie_break=[F.col("_new"), F.col("_polled")],
                              columns=CANDLE_COLUMNS + ["_new", "_polled"]).select(*CANDLE_COLUMNS)
     write_store(merged, staging, candle_event_date(), mode="overwrite")
-    _replace_partitions(spark, staging, store, CANDLE)
+    _replace_partitions(spark, staging, store, CANDLE, everything=whole_store)
 
 
 def compact_comment_store(spark: SparkSession, source: DataFrame, target: str) -> None:
