@@ -19,6 +19,7 @@ from candlewise.functions.columns import (
     to_number,
 )
 from candlewise.functions.polarity import (
+    InlineLexicon,
     LexiconTooLarge,
     lexicon_lookup,
     polarity,

@@ -22,6 +22,8 @@ tokens to the lexicon instead.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,27 @@ class LexiconTooLarge(ValueError):
     """The lexicon is too large to be inlined as a map."""
 
 
-def lexicon_lookup(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Column:
-    """A literal map ``word -> struct(kind, weight)`` built from a lexicon table.
+@dataclass(frozen=True)
+class InlineLexicon:
+    """A lexicon inlined into expressions: its words and a ``word -> (kind, weight)`` map."""
+
+    words: tuple[str, ...]
+    entries: Column
+
+    def entry(self, token: Column) -> Column:
+        """The ``(kind, weight)`` of a token, or null.
+
+        Spark looks a key up in a literal map by scanning it, while a test
+        against a literal word list of more than a few entries is a hash-set
+        probe; most tokens are not in the lexicon, so the probe runs first.
+        """
+        if not self.words:
+            return F.lit(None).cast("struct<kind:string,weight:double>")
+        return F.when(token.isin(*self.words), self.entries[token])
+
+
+def lexicon_lookup(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> InlineLexicon:
+    """The lexicon table inlined as literals, for scoring without a join.
 
     Reads at most ``max_words + 1`` rows; raises :class:`LexiconTooLarge` when
     the table holds more, so the caller can take the join path.
@@ -49,11 +70,11 @@ def lexicon_lookup(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Co
     if len(rows) > max_words:
         raise LexiconTooLarge(f"lexicon has more than {max_words} words")
     if not rows:
-        return F.create_map().cast("map<string,struct<kind:string,weight:double>>")
+        return InlineLexicon((), F.lit(None))
     keys = F.array(*[F.lit(r["word"]) for r in rows])
     values = F.array(*[F.struct(F.lit(r["kind"]).alias("kind"), F.lit(r["weight"]).alias("weight"))
                        for r in rows])
-    return F.map_from_arrays(keys, values)
+    return InlineLexicon(tuple(r["word"] for r in rows), F.map_from_arrays(keys, values))
 
 
 def tokens(text: Column) -> Column:
@@ -61,14 +82,14 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def polarity(text: Column, lookup: Column) -> Column:
-    """Mean term score of ``text`` under the lexicon map ``lookup``; 0.0 for no term.
+def polarity(text: Column, lookup: InlineLexicon) -> Column:
+    """Mean term score of ``text`` under an inlined lexicon; 0.0 for no term.
 
     One left-to-right fold over the looked-up tokens carries the two tokens
     before the current one, so each token is looked up once and the text is
     walked once.
     """
-    info = F.transform(tokens(F.coalesce(text, F.lit(""))), lambda t: lookup[t])
+    info = F.transform(tokens(F.coalesce(text, F.lit(""))), lookup.entry)
     entry = "struct<kind:string,weight:double>"
     init = F.struct(F.lit(None).cast(entry).alias("p1"), F.lit(None).cast(entry).alias("p2"),
                     F.lit(0.0).alias("total"), F.lit(0).alias("n"))

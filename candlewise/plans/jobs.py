@@ -24,7 +24,7 @@ from candlewise.plans import stores as ST
 from candlewise.plans.dashboard import dashboard
 from candlewise.schemas import CANDLE, COMMENT
 from candlewise.sources.tables import read_table
-from candlewise.sources.workspace import work_dir
+from candlewise.sources.workspace import materialize, work_dir
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -146,7 +146,7 @@ def scaler_stats_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT
 
 
 def _scaled(spark, data_dir, as_of_ms, hours):
-    series = model_series_job(spark, data_dir, as_of_ms, hours)
+    series = materialize(model_series_job(spark, data_dir, as_of_ms, hours), "model_series")
     stats = FE.scaler_stats(series)
     return FE.scale_series(series, stats), stats
 

@@ -30,3 +30,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{base.rstrip('/')}/candlewise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Writes ``df`` to a new folder under the shared checkpoint folder and reads it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    the branches then read a written table instead of recomputing it, and a
+    lost executor recomputes nothing upstream of it.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
