@@ -52,6 +52,23 @@ def score_texts_by_join(df: DataFrame, lexicon: DataFrame, text_col: str = "text
             .drop("_text", "_score"))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spreads a scanned batch input over all cores before CPU-heavy per-row work.
+
+    A large table arrives in many more splits than there are cores and is
+    returned unchanged, with no shuffle. A small table stored as a few
+    unsplittable row groups would leave most cores idle while its texts are
+    tokenised, so its rows are dealt round-robin to every core first. Meant
+    for inputs that are a scan with filters and projections.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_polarity(comments: DataFrame, lexicon: DataFrame, out: str = "polarity") -> DataFrame:
     """Adds the polarity of ``submission_title + ' ' + body`` to every row."""
     try:
@@ -59,7 +76,7 @@ def with_polarity(comments: DataFrame, lexicon: DataFrame, out: str = "polarity"
     except LexiconTooLarge:
         with_text = comments.withColumn("_comment_text", comment_text())
         return score_texts_by_join(with_text, lexicon, "_comment_text", out).drop("_comment_text")
-    return comments.withColumn(out, polarity(comment_text(), lookup))
+    return spread_over_cores(comments).withColumn(out, polarity(comment_text(), lookup))
 
 
 def score_comments(comments: DataFrame, lexicon: DataFrame) -> DataFrame:

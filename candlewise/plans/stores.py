@@ -17,7 +17,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from candlewise.functions.columns import encode_json
 from candlewise.operators.candles import dedup_snapshots, project_kline
-from candlewise.operators.comments import comment_message, filter_communities, flatten_comment, skip_existing
+from candlewise.operators.comments import (
+    comment_message,
+    compact_comments,
+    filter_communities,
+    flatten_comment,
+    skip_existing,
+)
 from candlewise.params import COMMUNITIES, DEFAULT_STARTED_AT
 from candlewise.schemas import CANDLE, CANDLE_COLUMNS, COMMENT, COMMENT_COLUMNS
 
@@ -135,12 +141,21 @@ def upsert_candle_store(spark: SparkSession, store: str, polls: DataFrame, stagi
 
 def compact_comment_store(spark: SparkSession, source: DataFrame, target: str) -> None:
     """Writes one row per non-null comment id to ``target``, partitioned by event date."""
-    from candlewise.operators.comments import compact_comments
     write_store(compact_comments(source), target, comment_event_date(), mode="overwrite")
 
 
+def compact_comment_store_in_place(spark: SparkSession, store: str, staging: str) -> None:
+    """Replaces a comment store with its compacted rows.
+
+    The compacted rows are written to ``staging`` first and then replace the
+    whole store, so the store is never read and overwritten by one job.
+    """
+    compact_comment_store(spark, read_store(spark, store, COMMENT).drop("event_date"), staging)
+    _replace_partitions(spark, staging, store, COMMENT, everything=True)
+
+
 __all__ = [
     "COMMENT", "COMMENT_COLUMNS", "backfill_candle_store", "backfill_comment_store", "collect_candles",
-    "collect_comments", "compact_comment_store", "newest_snapshots", "read_store", "upsert_candle_store",
+    "collect_comments", "compact_comment_store", "compact_comment_store_in_place", "newest_snapshots", "read_store", "upsert_candle_store",
     "write_store", "write_topic",
 ]

@@ -189,3 +189,18 @@ def test_kline_projection_and_null_author(spark):
                                   ("s", "title"))], RAW_COMMENT)
     flat = flatten_comment(raw).collect()[0]
     assert flat.author is None and flat.over_18 == "true" and flat.subreddit == "CryptoMarkets"
+
+
+def test_symbol_keywords_count_per_symbol(spark):
+    comments = spark.createDataFrame([
+        comment("g", 5, "BTC and ETH", "btc is good and eth is bad"),
+        comment("h", 10, "ETH thread", "eth is great"),
+        comment("i", 15, "nothing", "no mention at all"),
+    ], COMMENT)
+    candles = spark.createDataFrame([candle(0, 1, 1, 1, 1, "BTCUSDT"), candle(0, 2, 2, 2, 2, "ETHUSDT"),
+                                     candle(0, 3, 3, 3, 3, "SOLUSDT")], CANDLE)
+    patterns = {"BTCUSDT": ("btc", "bitcoin"), "ETHUSDT": ("eth",)}
+    rows = {r.symbol: (round(r.sentiment, 9), r.mention_count) for r in
+            S.symbol_minute_sentiment(candles, comments, lexicon(spark), AS_OF, 2, patterns).collect()}
+    # g counts for both symbols, h only for ETHUSDT, SOLUSDT has no keywords.
+    assert rows == {"BTCUSDT": (0.0, 1), "ETHUSDT": (0.45, 2), "SOLUSDT": (0.0, 0)}

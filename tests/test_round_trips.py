@@ -97,3 +97,17 @@ def test_upsert_is_idempotent_and_new_wins_ties(spark, scratch):
         got = sorted((r.open_time, r.close, r.num_trade)
                      for r in ST.read_store(spark, store, CANDLE).collect())
         assert got == [(1704067200000, "7", 5), (1704067260000, "2", 9), (1704067320000, "9", 1)]
+
+
+def test_compaction_in_place(spark, scratch):
+    folder = data_dir("odd")
+    store = os.path.join(scratch, "store")
+    ST.backfill_comment_store(read_table(spark, folder, "comment_feed"), store)
+    before = ST.read_store(spark, store, COMMENT).drop("event_date")
+    want = sorted(before.where("id IS NOT NULL").distinct().collect(), key=repr)
+    ST.compact_comment_store_in_place(spark, store, os.path.join(scratch, "staging"))
+    after = ST.read_store(spark, store, COMMENT).drop("event_date")
+    ids = [r.id for r in after.collect()]
+    assert len(ids) == len(set(ids))
+    # Redelivered comments may differ in votes; one delivery of each id is kept.
+    assert set(ids) == {r.id for r in want}
