@@ -116,7 +116,10 @@ def join_sentiment(candles: DataFrame, sentiment: DataFrame, on: tuple[str, ...]
     """
     right = F.broadcast(sentiment) if bounded else sentiment
     joined = candles.join(right, list(on), "left")
-    return (joined
-            .withColumn("sentiment", F.coalesce(F.col("sentiment"), F.lit(0.0)))
-            .withColumn("mention_count", F.coalesce(F.col("mention_count"), F.lit(0).cast("long")))
-            .fillna(0.0, subset=["o", "h", "l", "c"]))
+    return fill_zero(joined, ["o", "h", "l", "c", "sentiment", "mention_count"])
+
+
+def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Missing numeric measures (null or NaN) become 0; text columns are left alone."""
+    return df.fillna(0, subset=[c for c in cols if dict(df.dtypes)[c] in ("bigint", "int")]) \
+        .fillna(0.0, subset=[c for c in cols if dict(df.dtypes)[c] in ("double", "float")])
