@@ -99,6 +99,13 @@ def minute_sentiment_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEF
     return S.mention_sentiment(comments, lexicon, as_of_ms, hours)
 
 
+def community_minute_sentiment_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
+                                   hours: float = HOURS) -> DataFrame:
+    """Mean polarity and mention count per community and minute of the look-back range."""
+    _, comments, lexicon = _inputs(spark, data_dir)
+    return S.community_minute_sentiment(comments, lexicon, as_of_ms, hours)
+
+
 def minute_price_sentiment_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
                                hours: float = HOURS) -> DataFrame:
     """Price, sentiment and mention count of each recent candle (body and title mention)."""

@@ -80,6 +80,15 @@ def _minute_sentiment(mentions: str) -> str:
 
 MINUTE_SENTIMENT = f"SELECT * FROM {_minute_sentiment(MENTION_COMMENTS)} ms"
 
+COMMUNITY_MINUTE_SENTIMENT = f"""
+WITH m AS (SELECT subreddit, created_utc, concat_ws(' ', submission_title, body) AS text
+           FROM ({MENTION_COMMENTS}) q)
+SELECT m.subreddit, CAST(floor(m.created_utc / 60) * 60000 AS BIGINT) AS bucket,
+       avg(s.polarity) AS sentiment, count(*) AS mention_count
+FROM m JOIN {_text_scores("SELECT text FROM m")} s ON s.text = m.text
+GROUP BY 1, 2
+"""
+
 
 def _joined(candles: str, sentiment: str) -> str:
     return f"""
@@ -321,6 +330,7 @@ QUERIES = {
     "mention_comments_any": MENTION_COMMENTS_ANY,
     "score_comments": SCORE_COMMENTS,
     "minute_sentiment": MINUTE_SENTIMENT,
+    "community_minute_sentiment": COMMUNITY_MINUTE_SENTIMENT,
     "minute_price_sentiment": MINUTE_PRICE_SENTIMENT,
     "minute_price_sentiment_any": MINUTE_PRICE_SENTIMENT_ANY,
     "symbol_minute_sentiment": SYMBOL_MINUTE_SENTIMENT,

@@ -49,6 +49,19 @@ def mention_sentiment(comments: DataFrame, lexicon: DataFrame, as_of_ms: int | N
     return minute_sentiment(scored)
 
 
+def community_minute_sentiment(comments: DataFrame, lexicon: DataFrame, as_of_ms: int,
+                               hours: float = HOURS, keywords: Iterable[str] = BTC_KEYWORDS,
+                               mode: str = "all") -> DataFrame:
+    """Mean polarity and mention count per community and minute of the look-back range.
+
+    Shows which forums drive the minute sentiment; summed over communities
+    the counts equal ``minute_sentiment``'s.
+    """
+    picked = mention_comments(comments, as_of_ms, hours, keywords, mode)
+    scored = with_polarity(picked.select("subreddit", "created_utc", "submission_title", "body"), lexicon)
+    return minute_sentiment(scored, keys=("subreddit",))
+
+
 def minute_price_sentiment(candles: DataFrame, comments: DataFrame, lexicon: DataFrame,
                            as_of_ms: int, hours: float = HOURS,
                            keywords: Iterable[str] = BTC_KEYWORDS, mode: str = "all") -> DataFrame:
