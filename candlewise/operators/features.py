@@ -47,9 +47,15 @@ def training_windows(scaled: DataFrame, look_back: int = LOOK_BACK) -> DataFrame
     current scaled close and ``actual`` the current close. Windows count
     rows, not minutes.
     """
+    return training_windows_with_pos(scaled, look_back).drop("pos")
+
+
+def training_windows_with_pos(scaled: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
+    """:func:`training_windows` keeping each sample's position in its series."""
     pair = F.array(F.col("c_scaled"), F.col("s_scaled"))
     return (lookback_arrays(scaled, pair, look_back, out="features")
-            .select("symbol", "x", "features", F.col("c_scaled").alias("label"), F.col("c").alias("actual")))
+            .select("symbol", "x", "pos", "features", F.col("c_scaled").alias("label"),
+                    F.col("c").alias("actual")))
 
 
 def seed_window(scaled: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:

@@ -297,3 +297,10 @@ def backfill_candle_store_job(spark: SparkSession, data_dir: str, target: str |
     target = target or work_dir(spark, "candle_store")
     ST.backfill_candle_store(read_table(spark, data_dir, "kline_polls"), target)
     return ST.read_store(spark, target, CANDLE).drop("event_date")
+
+
+def holdout_forecast_errors_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
+                                hours: float = HOURS, train_fraction: float = 0.8) -> DataFrame:
+    """Out-of-sample errors of each symbol's model against the naive last-close forecast."""
+    scaled, stats = _scaled(spark, data_dir, as_of_ms, hours)
+    return FC.holdout_errors(FE.training_windows_with_pos(scaled), stats, train_fraction)

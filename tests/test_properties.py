@@ -102,3 +102,27 @@ def test_unscale_undoes_scale(spark):
                                   "symbol string, x bigint, pos int, c double, sentiment double")
     out = FE.scale_series(const, FE.scaler_stats(const)).collect()
     assert all(r.c_scaled == 0.0 and r.s_scaled == 0.0 for r in out)
+
+
+def test_holdout_errors_match_brute_force(spark):
+    from candlewise.plans import jobs
+    folder = data_dir("sf0.001")
+    scaled, stats = jobs._scaled(spark, folder, jobs.DEFAULT_AS_OF_MS, jobs.HOURS)
+    windows = FE.training_windows_with_pos(scaled)
+    got = {r.symbol: r for r in FC.holdout_errors(windows, stats, 0.8).collect()}
+    st = {r.symbol: r for r in stats.collect()}
+    rows = windows.collect()
+    assert got
+    for symbol, r in got.items():
+        w = sorted((x for x in rows if x.symbol == symbol), key=lambda x: x.pos)
+        k = int(np.floor(len(w) * 0.8))
+        xa = np.array([[v for pair in x.features for v in pair] + [1.0] for x in w])
+        y = np.array([x.label for x in w])
+        coef = np.linalg.lstsq(xa[:k], y[:k], rcond=None)[0]
+        rng = (st[symbol].c_max - st[symbol].c_min) or 1.0
+        pred = (xa[k:] @ coef) * rng + st[symbol].c_min
+        actual = np.array([x.actual for x in w[k:]])
+        assert (r.train_samples, r.test_samples) == (k, len(w) - k)
+        assert r.mse == pytest.approx(np.mean((actual - pred) ** 2), rel=1e-6, abs=1e-12)
+        naive = np.array([x.features[-1][0] for x in w[k:]]) * rng + st[symbol].c_min
+        assert r.naive_mse == pytest.approx(np.mean((actual - naive) ** 2), rel=1e-9, abs=1e-15)
