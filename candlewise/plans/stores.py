@@ -25,7 +25,7 @@ from candlewise.operators.comments import (
     skip_existing,
 )
 from candlewise.params import COMMUNITIES, DEFAULT_STARTED_AT
-from candlewise.schemas import CANDLE, CANDLE_COLUMNS, COMMENT, COMMENT_COLUMNS
+from candlewise.schemas import CANDLE, CANDLE_COLUMNS, COMMENT
 
 CANDLE_MESSAGE_COLUMNS = ["symbol", "polled_at"] + CANDLE_COLUMNS[1:]
 
@@ -155,7 +155,7 @@ def compact_comment_store_in_place(spark: SparkSession, store: str, staging: str
 
 
 __all__ = [
-    "COMMENT", "COMMENT_COLUMNS", "backfill_candle_store", "backfill_comment_store", "collect_candles",
-    "collect_comments", "compact_comment_store", "compact_comment_store_in_place", "newest_snapshots", "read_store", "upsert_candle_store",
-    "write_store", "write_topic",
+    "backfill_candle_store", "backfill_comment_store", "candle_event_date", "collect_candles",
+    "collect_comments", "comment_event_date", "compact_comment_store", "compact_comment_store_in_place",
+    "newest_snapshots", "read_store", "upsert_candle_store", "write_store", "write_topic",
 ]
