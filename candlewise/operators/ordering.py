@@ -54,3 +54,21 @@ def lookback_arrays(df: DataFrame, value: "F.Column", look_back: int, key: str =
     return (rows.withColumn(out, F.collect_list("_val").over(w))
             .where((F.col("_blk") == F.col("_own")) & (F.col(pos) > F.lit(look_back)))
             .drop("_own", "_val", "_blk"))
+
+
+def latest_rows(df: DataFrame, k: int, key: str = "symbol", order: str = "x",
+                levels: tuple[int, ...] = (DEFAULT_BLOCK_MS, 32 * DEFAULT_BLOCK_MS)) -> DataFrame:
+    """The ``k`` rows with the largest ``order`` of every ``key``, by tree reduction.
+
+    Each level keeps the top ``k`` rows inside coarser and coarser time
+    blocks (a day, then about a month, then the whole key), so no window
+    ever sees more than ``k`` times the number of finer blocks it covers,
+    however long the key's series is.
+    """
+    out = df
+    for width in levels:
+        blk = F.floor(F.col(order) / F.lit(width))
+        w = Window.partitionBy(key, blk).orderBy(F.col(order).desc())
+        out = out.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return out.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")

@@ -126,3 +126,15 @@ def test_holdout_errors_match_brute_force(spark):
         assert r.mse == pytest.approx(np.mean((actual - pred) ** 2), rel=1e-6, abs=1e-12)
         naive = np.array([x.features[-1][0] for x in w[k:]]) * rng + st[symbol].c_min
         assert r.naive_mse == pytest.approx(np.mean((actual - naive) ** 2), rel=1e-9, abs=1e-15)
+
+
+def test_latest_rows_equal_full_sort(spark):
+    from candlewise.operators.ordering import latest_rows
+    rng = np.random.default_rng(3)
+    xs = rng.choice(10**11, size=3000, replace=False)
+    rows = [("A" if i % 4 else "B", int(x), float(i)) for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "symbol string, x bigint, v double")
+    got = sorted(latest_rows(df, 12, levels=(10**9, 10**10)).collect())
+    want = sorted(df.withColumn("r", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("x").desc())))
+                  .where("r <= 12").drop("r").collect())
+    assert got == want and len(got) == 24
