@@ -130,10 +130,11 @@ def price_sentiment_history(candles: DataFrame, comments: DataFrame, lexicon: Da
 def input_status(candles: DataFrame, comments: DataFrame, as_of_ms: int, hours: float = HOURS,
                  keywords: Iterable[str] = BTC_KEYWORDS, mode: str = "all") -> DataFrame:
     """Row counts of the two filtered inputs and the first empty one, candles first."""
-    n_candles = in_range_candles(candles, as_of_ms, hours).agg(F.count(F.lit(1)).alias("candles"))
-    n_comments = mention_comments(comments, as_of_ms, hours, keywords, mode) \
-        .agg(F.count(F.lit(1)).alias("comments"))
-    both = n_candles.withColumn("_k", F.lit(1)).join(n_comments.withColumn("_k", F.lit(1)), "_k")
+    tagged = (in_range_candles(candles, as_of_ms, hours).select(F.lit(True).alias("_candle"))
+              .unionByName(mention_comments(comments, as_of_ms, hours, keywords, mode)
+                           .select(F.lit(False).alias("_candle"))))
+    both = tagged.agg(F.count(F.when(F.col("_candle"), F.lit(1))).alias("candles"),
+                      F.count(F.when(~F.col("_candle"), F.lit(1))).alias("comments"))
     first_empty = (F.when(F.col("candles") == 0, F.lit("candles"))
                    .when(F.col("comments") == 0, F.lit("comments")))
     rows = both.select(first_empty.alias("first_empty"),
