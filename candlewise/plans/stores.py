@@ -74,9 +74,18 @@ def write_topic(messages: DataFrame, target: str, fmt: str = "parquet", topic: s
 
 # ---- stores -------------------------------------------------------------------
 
-def write_store(df: DataFrame, target: str, event_date: Column, mode: str = "append") -> None:
-    """Writes rows to a store partitioned by ``event_date``."""
-    df.withColumn("event_date", event_date).write.mode(mode).partitionBy("event_date").parquet(target)
+def write_store(df: DataFrame, target: str, event_date: Column, mode: str = "append",
+                cluster: bool = True) -> None:
+    """Writes rows to a store partitioned by ``event_date``.
+
+    With ``cluster`` the rows are range-partitioned on ``event_date`` first,
+    so each task writes one or a few dates and a date holds a few large
+    files instead of one small file from every task.
+    """
+    dated = df.withColumn("event_date", event_date)
+    if cluster:
+        dated = dated.repartitionByRange("event_date")
+    dated.write.mode(mode).partitionBy("event_date").parquet(target)
 
 
 def read_store(spark: SparkSession, target: str, schema) -> DataFrame:
