@@ -138,3 +138,18 @@ def test_latest_rows_equal_full_sort(spark):
     want = sorted(df.withColumn("r", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("x").desc())))
                   .where("r <= 12").drop("r").collect())
     assert got == want and len(got) == 24
+
+
+def test_external_model_path_matches_linear_expression(spark):
+    weights = np.array(FC.LinearWindowModel().weights)
+
+    def make_predict_fn():
+        def predict(x):
+            return x.reshape(len(x), -1) @ weights
+        return predict
+
+    windows, _, _ = _windows(spark, 50, np.linspace(0, 1, 24), 0.0, seed=5)
+    external = {r.x: r.p for r in FC.predict_windows_with(windows, make_predict_fn, batch_size=7).collect()}
+    inline = {r.x: r.p for r in FC.predict_windows(windows, FC.LinearWindowModel()).collect()}
+    assert external.keys() == inline.keys()
+    assert all(abs(external[k] - inline[k]) < 1e-12 for k in inline)
