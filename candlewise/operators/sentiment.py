@@ -63,10 +63,12 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input's layout
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def with_polarity(comments: DataFrame, lexicon: DataFrame, out: str = "polarity") -> DataFrame:
