@@ -47,14 +47,14 @@ def dashboard(spark: SparkSession, candles: DataFrame, comments: DataFrame, lexi
             mention_comments(comments, as_of_ms, hours).isEmpty():
         return spark.createDataFrame([], DASHBOARD_SCHEMA)
     series_path = f"{run_dir}/series"
-    model_series(candles, comments, lexicon, as_of_ms, hours).write.mode("overwrite").parquet(series_path)
+    model_series(candles, comments, lexicon, as_of_ms, hours).write.parquet(series_path)
     series = spark.read.parquet(series_path)
 
     stats = FE.scaler_stats(series)
     scaled = FE.scale_series(series, stats)
     windows = FE.training_windows(scaled)
     models_path = f"{run_dir}/models"
-    FC.fit_forecaster(windows).join(stats, "symbol").write.mode("overwrite").parquet(models_path)
+    FC.fit_forecaster(windows).join(stats, "symbol").write.parquet(models_path)
     models = spark.read.parquet(models_path)
     saved_stats = models.select("symbol", "c_min", "c_max", "s_min", "s_max")
 

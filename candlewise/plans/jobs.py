@@ -265,7 +265,7 @@ def price_sentiment_history_job(spark: SparkSession, data_dir: str, target: str
     """Writes the joined series over all stored minutes, partitioned by date, and returns it."""
     target = target or work_dir(spark, "history")
     history = S.price_sentiment_history(*_inputs(spark, data_dir))
-    history.repartitionByRange("event_date", "symbol").write.mode("overwrite").partitionBy("event_date").parquet(target)
+    history.repartitionByRange("event_date", "symbol").write.partitionBy("event_date").parquet(target)
     return spark.read.parquet(target).select(*S.SERIES_COLUMNS)
 
 

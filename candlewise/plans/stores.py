@@ -78,6 +78,9 @@ def write_store(df: DataFrame, target: str, event_date: Column, mode: str = "app
                 cluster: bool = True) -> None:
     """Writes rows to a store partitioned by ``event_date``.
 
+    ``mode`` is Spark's save mode; the default appends, ``errorifexists``
+    refuses to touch an existing folder.
+
     With ``cluster`` the rows are range-partitioned on ``event_date`` first,
     so each task writes one or a few dates and a date holds a few large
     files instead of one small file from every task.
@@ -110,7 +113,7 @@ def newest_snapshots(polls: DataFrame) -> DataFrame:
 
 def backfill_candle_store(polls: DataFrame, target: str) -> None:
     """Writes the candle store built from landed poll responses."""
-    write_store(newest_snapshots(polls), target, candle_event_date(), mode="overwrite")
+    write_store(newest_snapshots(polls), target, candle_event_date(), mode="errorifexists")
 
 
 def _replace_partitions(spark: SparkSession, staged: str, target: str, schema, everything: bool = False) -> None:
@@ -127,8 +130,8 @@ def upsert_candle_store(spark: SparkSession, store: str, polls: DataFrame, stagi
     For every ``(symbol, open_time)`` the row with the most trades is kept; a
     new row wins a tie with a stored one, and the latest poll wins among new
     rows. Only the date partitions that receive new rows are rewritten:
-    the merged rows of those dates go to ``staging`` first and then replace
-    the store's partitions. A store kept by this merge holds one row per
+    the merged rows of those dates go to ``staging`` (a new folder) first and
+    then replace the store's partitions. A store kept by this merge holds one row per
     minute; ``whole_store`` also reduces every other date of a store that
     was filled by ingest, with its replays and open snapshots, to one row
     per minute. Running the merge again with the same polls changes nothing.
@@ -144,13 +147,13 @@ def upsert_candle_store(spark: SparkSession, store: str, polls: DataFrame, stagi
                                     F.col("polled_at").alias("_polled"))))
     merged = dedup_snapshots(both, tie_break=[F.col("_new"), F.col("_polled")],
                              columns=CANDLE_COLUMNS + ["_new", "_polled"]).select(*CANDLE_COLUMNS)
-    write_store(merged, staging, candle_event_date(), mode="overwrite")
+    write_store(merged, staging, candle_event_date(), mode="errorifexists")
     _replace_partitions(spark, staging, store, CANDLE, everything=whole_store)
 
 
 def compact_comment_store(spark: SparkSession, source: DataFrame, target: str) -> None:
     """Writes one row per non-null comment id to ``target``, partitioned by event date."""
-    write_store(compact_comments(source), target, comment_event_date(), mode="overwrite")
+    write_store(compact_comments(source), target, comment_event_date(), mode="errorifexists")
 
 
 def compact_comment_store_in_place(spark: SparkSession, store: str, staging: str) -> None:

@@ -17,7 +17,7 @@ def export_records(series: DataFrame, target: str, partitions: int | None = None
     n = partitions or series.sparkSession.sparkContext.defaultParallelism
     (series.repartitionByRange(n, "symbol", "series", "x")
      .sortWithinPartitions("symbol", "series", "x")
-     .write.mode("overwrite").partitionBy("symbol", "series")
+     .write.partitionBy("symbol", "series")
      .option("ignoreNullFields", "false").json(target))
 
 
