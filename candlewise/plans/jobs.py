@@ -23,6 +23,7 @@ from candlewise.plans import series as S
 from candlewise.plans import stores as ST
 from candlewise.plans.dashboard import dashboard
 from candlewise.schemas import CANDLE, COMMENT
+from candlewise.sources.exports import export_records, read_records
 from candlewise.sources.tables import read_table
 from candlewise.sources.workspace import materialize, work_dir
 
@@ -206,15 +207,12 @@ def _forecastable(scaled: DataFrame, seeds: DataFrame) -> DataFrame:
 def fit_forecaster_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
                        hours: float = HOURS, model_dir: str | None = None) -> DataFrame:
     """Fits and saves one model per symbol; returns samples and training error."""
-    scaled, _ = _scaled(spark, data_dir, as_of_ms, hours)
-    windows = FE.training_windows(scaled)
-    model_dir = model_dir or work_dir(spark, "models")
-    FC.save_models(FC.fit_forecaster(windows), model_dir)
-    models = FC.load_models(spark, model_dir)
+    _, _, windows, models = _fitted(spark, data_dir, as_of_ms, hours, model_dir)
     return FC.training_error(windows, models).select("symbol", "samples", "train_mse")
 
 
 def _fitted(spark, data_dir, as_of_ms, hours, model_dir=None):
+    """Scaled series, scaler, windows, and per-symbol models fitted and saved to ``model_dir``."""
     scaled, stats = _scaled(spark, data_dir, as_of_ms, hours)
     windows = FE.training_windows(scaled)
     model_dir = model_dir or work_dir(spark, "models")
@@ -255,7 +253,6 @@ def dashboard_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS
 def export_series_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
                       hours: float = HOURS, target: str | None = None) -> DataFrame:
     """Writes candlestick and sentiment chart records as JSON, a folder per symbol and series."""
-    from candlewise.sources.exports import export_records, read_records
     target = target or work_dir(spark, "export")
     export_records(S.chart_series(model_series_job(spark, data_dir, as_of_ms, hours)), target)
     return read_records(spark, target)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewise.functions.columns import keyword_pattern
 from candlewise.operators.candles import dedup_snapshots, in_range_candles, recent_candles, type_candles
-from candlewise.operators.comments import mention_comments, recent_comments
+from candlewise.operators.comments import filter_keywords, mention_comments, recent_comments
 from candlewise.operators.ordering import with_positions
 from candlewise.operators.sentiment import join_sentiment, minute_sentiment, with_polarity
 from candlewise.params import BTC_KEYWORDS, DEFAULT_SYMBOL_KEYWORDS, HOURS
@@ -41,7 +41,6 @@ def mention_sentiment(comments: DataFrame, lexicon: DataFrame, as_of_ms: int | N
     With ``as_of_ms`` None, all comments with a time are used.
     """
     if as_of_ms is None:
-        from candlewise.operators.comments import filter_keywords
         picked = filter_keywords(comments.where(F.col("created_utc").isNotNull()), keywords, mode)
     else:
         picked = mention_comments(comments, as_of_ms, hours, keywords, mode)
