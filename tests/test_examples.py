@@ -204,3 +204,17 @@ def test_symbol_keywords_count_per_symbol(spark):
             S.symbol_minute_sentiment(candles, comments, lexicon(spark), AS_OF, 2, patterns).collect()}
     # g counts for both symbols, h only for ETHUSDT, SOLUSDT has no keywords.
     assert rows == {"BTCUSDT": (0.0, 1), "ETHUSDT": (0.45, 2), "SOLUSDT": (0.0, 0)}
+
+
+def test_session_time_zone_does_not_change_results(spark, example):
+    candles, comments, lex = example
+    before = S.minute_price_sentiment(candles, comments, lex, AS_OF, 2).orderBy("x").collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Bangkok")
+    try:
+        after = S.minute_price_sentiment(candles, comments, lex, AS_OF, 2).orderBy("x").collect()
+        buckets = [r.bucket for r in S.mention_sentiment(comments, lex, AS_OF, 2).orderBy("bucket").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    assert buckets == [T0 * 1000, (T0 + 120) * 1000, (T0 + 180) * 1000]
