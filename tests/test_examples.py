@@ -218,3 +218,14 @@ def test_session_time_zone_does_not_change_results(spark, example):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
     assert buckets == [T0 * 1000, (T0 + 120) * 1000, (T0 + 180) * 1000]
+
+
+def test_bad_price_fails_without_ansi_mode(spark):
+    bad = spark.createDataFrame([candle(0, "x", 1, 1, 1)], CANDLE)
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            C.recent_candles(bad, AS_OF, 2).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
