@@ -301,3 +301,10 @@ def holdout_forecast_errors_job(spark: SparkSession, data_dir: str, as_of_ms: in
     """Out-of-sample errors of each symbol's model against the naive last-close forecast."""
     scaled, stats = _scaled(spark, data_dir, as_of_ms, hours)
     return FC.holdout_errors(FE.training_windows_with_pos(scaled), stats, train_fraction)
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
+                          hours: float = HOURS) -> DataFrame:
+    """Rolling-origin backtest: errors per symbol and cut against the naive last-close forecast."""
+    scaled, stats = _scaled(spark, data_dir, as_of_ms, hours)
+    return FC.backtest_errors(FE.training_windows_with_pos(scaled), stats)

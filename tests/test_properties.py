@@ -153,3 +153,27 @@ def test_external_model_path_matches_linear_expression(spark):
     inline = {r.x: r.p for r in FC.predict_windows(windows, FC.LinearWindowModel()).collect()}
     assert external.keys() == inline.keys()
     assert all(abs(external[k] - inline[k]) < 1e-12 for k in inline)
+
+
+def test_backtest_matches_brute_force(spark):
+    from candlewise.plans import jobs
+    folder = data_dir("sf0.001")
+    scaled, stats = jobs._scaled(spark, folder, jobs.DEFAULT_AS_OF_MS, jobs.HOURS)
+    windows = FE.training_windows_with_pos(scaled)
+    cuts = (0.5, 0.75)
+    got = {(r.symbol, r.fold): r for r in FC.backtest_errors(windows, stats, cuts).collect()}
+    st = {r.symbol: r for r in stats.collect()}
+    rows = windows.collect()
+    assert got
+    for (symbol, fold), r in got.items():
+        w = sorted((x for x in rows if x.symbol == symbol), key=lambda x: x.pos)
+        bounds = list(cuts) + [1.0]
+        lo, hi = int(np.floor(len(w) * bounds[fold - 1])), int(np.floor(len(w) * bounds[fold]))
+        xa = np.array([[v for pair in x.features for v in pair] + [1.0] for x in w])
+        y = np.array([x.label for x in w])
+        coef = np.linalg.lstsq(xa[:lo], y[:lo], rcond=None)[0]
+        rng = (st[symbol].c_max - st[symbol].c_min) or 1.0
+        pred = (xa[lo:hi] @ coef) * rng + st[symbol].c_min
+        actual = np.array([x.actual for x in w[lo:hi]])
+        assert (r.train_samples, r.test_samples) == (lo, hi - lo)
+        assert r.mse == pytest.approx(np.mean((actual - pred) ** 2), rel=1e-6, abs=1e-12)
