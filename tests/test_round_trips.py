@@ -111,3 +111,15 @@ def test_compaction_in_place(spark, scratch):
     assert len(ids) == len(set(ids))
     # Redelivered comments may differ in votes; one delivery of each id is kept.
     assert set(ids) == {r.id for r in want}
+
+
+def test_feed_readers_batch_and_stream(spark, scratch):
+    from candlewise.sources.feeds import read_candle_feed, read_comment_feed
+    folder = data_dir("odd")
+    polls = read_candle_feed(spark, folder, glob="kline_polls.parquet")
+    assert polls.count() == read_table(spark, folder, "kline_polls").count()
+    feed = read_comment_feed(spark, folder, streaming=True, glob="comment_feed.parquet")
+    assert feed.isStreaming
+    out = os.path.join(scratch, "feed")
+    write_stream(feed, out, os.path.join(scratch, "ck")).awaitTermination()
+    assert spark.read.parquet(out).count() == read_table(spark, folder, "comment_feed").count()
