@@ -15,7 +15,9 @@ directly or through others form one group.
 3. Within a list, entries are compared with one leader, not with each other.
    What a leader ties together needs no more pairs. Then only entries outside
    a list's largest group are compared with the rest, which completes the links.
-4. Every link is confirmed on the full shingle sets.
+4. Step 3 first runs on signatures alone. Only documents that end up beside
+   another one are read again, and every link between them is confirmed on the
+   full shingle sets.
 
 No step gathers a group in one task: lists are joined, counted and reduced with
 partial aggregation, and Spark splits skewed join partitions at run time.
@@ -38,6 +40,8 @@ COORDINATES = 24
 MATCHES = 9
 #: Times that lists choose a leader before the remaining pairs are compared.
 LEADER_ROUNDS = 2
+#: Bits of the filter that spares most texts a second reading, whatever their number.
+FILTER_BITS = 1 << 27
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -79,18 +83,33 @@ def _sign(size: int):
     return run
 
 
-def _shingle_sets(size: int):
-    """Arrow function: doc_id, text to doc_id and the full set of shingle hashes."""
+def _shingle_sets(size: int, wanted: np.ndarray):
+    """Arrow function: doc_id, text, place to the full shingle sets of the documents whose place is ``wanted``."""
     def run(batches):
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(wanted[place >> 3] >> (place & 7) & 1, pa.uint8()).cast(pa.bool_()))
             words, at = text_words(batch.column(1))
             sets = [np.unique(shingles(words[a:b], size)).view(np.int64) for a, b in zip(at, at[1:])]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(
-                [np.zeros(0, np.int64), *sets])))], ["doc_id", "shingles"])
+                [np.zeros(0, np.int64), *sets])))], ["entry", "shingles"])
     return run
 
 
+def _read_sets(texts: DataFrame, entries: DataFrame, size: int) -> DataFrame:
+    """Full shingle sets of ``entries``. A filter of fixed size keeps nearly all other texts from being moved."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    maps = (entries.select(F.pmod(F.xxhash64("entry"), F.lit(FILTER_BITS)).alias("p"))
+            .groupBy(F.expr("p div 32768").alias("part")).agg(F.bitmap_construct_agg(F.col("p") % 32768).alias("bits")).collect())
+    wanted = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, bits in maps:
+        wanted[part] = np.frombuffer(bits, np.uint8)
+    read = texts.where("doc_id is not null").select("doc_id", "text", place).mapInArrow(
+        _shingle_sets(size, wanted.ravel()), "entry bigint, shingles array<bigint>")
+    return materialize(read.join(entries, "entry", "left_semi").dropDuplicates(["entry"]), "shingle-sets")
+
+
 def _postings(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prefix posting lists (token, entry), and the signatures of entries that can have a partner."""
     tokens = entries.select("entry", F.explode("signature").alias("token"))
@@ -105,18 +124,24 @@ def _postings(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.select("entry", F.explode("prefix").alias("token")), kept.select("entry", "signature")
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that agree on enough coordinates and whose full sets reach the similarity."""
-    def both(left: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            left = left.join(table.select(F.col("entry").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return left
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b) with ``column`` of both entries."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("entry").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
+
 
-    likely = both(pairs, signatures, "signature").where(
+def _agreeing(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree on enough coordinates."""
+    return _with_both(pairs, signatures, "signature").where(
         F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES).select("a", "b")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     total = F.size("shingles_a") + F.size("shingles_b") - common
-    return both(likely, sets, "shingles").where(100 * common >= percent * total).select("a", "b")
+    return _with_both(pairs, sets, "shingles").where(100 * common >= percent * total).select("a", "b")
 
 
 def _leader_pairs(postings: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
@@ -144,6 +169,19 @@ def _remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
             .select(F.least("x", "entry").alias("a"), F.greatest("x", "entry").alias("b")).distinct())
 
 
+def _groups(postings: DataFrame, entries: DataFrame, rounds: int, linked) -> DataFrame:
+    """Connected ``entries`` where ``linked`` keeps the pairs (a, b) of a list that are links: entry, component."""
+    groups, links = entries.select("entry", F.col("entry").alias("component")), None
+    for step in range(rounds + 1):
+        pairs = _leader_pairs(postings, groups, step) if step < rounds else _remaining_pairs(postings, groups)
+        found = materialize(linked(pairs), "near-duplicate-links")
+        if found.isEmpty():
+            continue
+        links = found if links is None else links.union(found)
+        groups = connected_components(entries.select("entry"), links)
+    return groups
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group of near copies for each document of ``docs`` (doc_id, text).
 
@@ -164,18 +202,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min("doc_id").alias("entry"), F.first("signature").alias("signature")).where("entry is not null"),
         "distinct-shingle-sets")
     postings, signatures = _postings(entries.select("entry", "signature"))
-    candidates = signatures.select(F.col("entry").alias("doc_id"))
-    sets = materialize(texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        _shingle_sets(shingle_words), "doc_id bigint, shingles array<bigint>").withColumnRenamed("doc_id", "entry"),
-        "shingle-sets")
-
-    groups = signatures.select("entry", F.col("entry").alias("component"))
-    links = None
-    for step in range(LEADER_ROUNDS + 1):
-        pairs = _leader_pairs(postings, groups, step) if step < LEADER_ROUNDS else _remaining_pairs(postings, groups)
-        found = materialize(_confirmed(pairs, signatures, sets, percent), "near-duplicate-links")
-        links = found if links is None else links.union(found)
-        groups = connected_components(signatures.select("entry"), links)
+    loose = _groups(postings, signatures, 1, lambda pairs: _agreeing(pairs, signatures))
+    paired = loose.join(loose.groupBy("component").agg(F.count("*").alias("n")).where("n > 1"), "component")
+    beside = materialize(signatures.join(paired.select("entry"), "entry", "left_semi"), "possible-copies")
+    sets = _read_sets(texts, beside.select("entry"), shingle_words)
+    groups = _groups(postings.join(beside.select("entry"), "entry", "left_semi"), beside, LEADER_ROUNDS,
+                     lambda pairs: _similar(_agreeing(pairs, beside), sets, percent))
     labelled = entries.join(groups, "entry", "left").select(
         "fingerprint", F.coalesce("component", "entry").alias("component_id"))
     alone = F.when(F.col("fingerprint").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
