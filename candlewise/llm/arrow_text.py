@@ -9,10 +9,15 @@ one text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEGMENT = 1 << 20
+#: Bytes of text whose words are in work at once.
+BATCH = 4 << 20
 
 # Multiplier of the polynomial hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -49,6 +54,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH`` bytes of text, or of one longer text."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column(column).fill_null("")).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.unique([0, *np.searchsorted(size, np.arange(BATCH, int(size[-1]) if len(size) else 0, BATCH)), len(batch)])
+        for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+            yield batch.slice(a, b - a)
+
+
 def joined_bytes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array with a space after each, and where each text starts.
 

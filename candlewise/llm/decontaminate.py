@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.llm.arrow_text import NOT_ALPHANUMERIC, shingles, text_words
+from candlewise.llm.arrow_text import NOT_ALPHANUMERIC, shingles, small_batches, text_words
 
 #: Share of an item's words that may differ.
 ERROR_RATE = 0.2
@@ -104,7 +104,7 @@ def _search(items: list[tuple[int, str]], rate: float, min_words: int):
     index = _index([Pattern(i, words[a:b], rate) for i, a, b in zip(ids, at, at[1:]) if b - a >= min_words])
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             words, at = _words(batch.column(1))
             places: dict[tuple[int, int], tuple[Pattern, list]] = {}
             for size, (keys, pieces, possible) in index.items():

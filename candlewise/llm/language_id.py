@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.llm.arrow_text import NOT_ALPHANUMERIC, SEGMENT, SPACE, joined_bytes, mix
+from candlewise.llm.arrow_text import NOT_ALPHANUMERIC, SEGMENT, SPACE, joined_bytes, mix, small_batches
 
 DIMENSIONS = 4096
 #: Labelled texts of each language that the centroids are clustered from.
@@ -56,7 +56,7 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def _document_frequencies(batches):
     """Arrow function: text to the number of texts that hold each trigram, once for each partition."""
     total, texts = np.zeros(DIMENSIONS, np.int64), 0
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         for counts in trigram_counts(batch.column(0)):
             total += (counts > 0).sum(axis=0)
             texts += len(counts)
@@ -123,7 +123,7 @@ def _by_language():
 def _predict(model):
     """Arrow function: doc_id, text, has_letter to the language and similarity."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             langs, scores, far = [], [], []
             if model is None:
                 langs, scores, far = ["und"] * len(batch), [0.0] * len(batch), [False] * len(batch)

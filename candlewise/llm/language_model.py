@@ -15,12 +15,14 @@ are joined.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.llm.arrow_text import SPACE, WHITE_SPACE, hash_words, joined_bytes
+from candlewise.llm.arrow_text import SPACE, WHITE_SPACE, hash_words, joined_bytes, small_batches
 from candlewise.sources.workspace import materialize
 
 #: Added to each word's count.
@@ -59,29 +61,33 @@ def _contexts(stream: np.ndarray, starts: np.ndarray, lo: int, hi: int) -> np.nd
     return codes
 
 
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _summed(codes: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     values, place = np.unique(np.concatenate(codes), return_inverse=True)
     return values, np.bincount(place, np.concatenate(counts), len(values)).astype(np.int64)
 
 
 def _count(batches):
     """Arrow function: text to counts of byte trigrams (kind 0) and word hashes (kind 1)."""
-    grams: list = [[np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]]
-    for batch in batches:
+    def rows(kind: int, found: list) -> pa.RecordBatch:
+        codes, counts = _summed(*zip(*found))
+        return pa.record_batch([pa.array(np.full(len(codes), kind, np.int32)), pa.array(codes.astype(np.uint64).view(np.int64)),
+                                pa.array(counts)], ["kind", "code", "n"])
+
+    grams, words, held = [], [], 0
+    for batch in small_batches(batches, 0):
         joined, at = joined_bytes(batch.column(0))
-        _, words = hash_words(joined)
-        values, counts = np.unique(words, return_counts=True)
-        yield pa.record_batch([pa.array(np.ones(len(values), np.int32)), pa.array(values.view(np.int64)), pa.array(counts)],
-                              ["kind", "code", "n"])
+        words.append(np.unique(hash_words(joined)[1], return_counts=True))
+        held += len(words[-1][0])
+        if held > _CHUNK:
+            yield rows(1, words)
+            words, held = [], 0
         stream, starts = byte_stream(joined, at)
         for lo in range(0, len(stream), _CHUNK):
-            found = np.unique(_contexts(stream, starts, lo, min(lo + _CHUNK, len(stream))), return_counts=True)
-            grams[0].append(found[0])
-            grams[1].append(found[1])
-        grams = [[part] for part in _summed(*grams)]
-    codes, counts = _summed(*grams)
-    yield pa.record_batch([pa.array(np.zeros(len(codes), np.int32)), pa.array(codes.astype(np.int64)), pa.array(counts)],
-                          ["kind", "code", "n"])
+            grams.append(np.unique(_contexts(stream, starts, lo, min(lo + _CHUNK, len(stream))), return_counts=True))
+        grams = [_summed(*zip(*grams))]
+    if words:
+        yield rows(1, words)
+        yield rows(0, grams)
 
 
 class BackoffAutomaton:
@@ -128,7 +134,7 @@ def _score(automaton: BackoffAutomaton, frequent: np.ndarray, counts: np.ndarray
     logs = np.log10(counts + SMOOTHING)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             joined, at = joined_bytes(batch.column(2))
             starts, words = hash_words(joined)
             ends = np.searchsorted(starts, at)

@@ -14,10 +14,12 @@ directly or through others form one group.
    skipped.
 3. Within a list, entries are compared with one leader, not with each other.
    What a leader ties together needs no more pairs. Then only entries outside
-   a list's largest group are compared with the rest, which completes the links.
-4. Step 3 first runs on signatures alone. Only documents that end up beside
-   another one are read again, and every link between them is confirmed on the
-   full shingle sets.
+   a list's largest group are compared with the rest. This gives loose groups
+   of entries whose signatures agree; all links lie within them.
+4. Only documents with company in their loose group are read again for their
+   full shingle sets. Leaders tie together most of those that are links by their
+   sets. Entries still outside a loose group's largest part are compared with
+   all of the group in blocks of fixed size, which return links and not pairs.
 
 No step gathers a group in one task: lists are joined, counted and reduced with
 partial aggregation, and Spark splits skewed join partitions at run time.
@@ -32,14 +34,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.llm.arrow_text import mix, shingles, text_words
+from candlewise.llm.arrow_text import mix, shingles, small_batches, text_words
 from candlewise.llm.components import connected_components
 from candlewise.sources.workspace import materialize
 
-COORDINATES = 24
-MATCHES = 9
+COORDINATES = 40
+MATCHES = 20
 #: Times that lists choose a leader before the remaining pairs are compared.
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3
+#: Entries on either side of a block that is compared by full sets.
+BLOCK = 1024
 #: Bits of the filter that spares most texts a second reading, whatever their number.
 FILTER_BITS = 1 << 27
 
@@ -53,13 +57,13 @@ def _signature(sets: list[np.ndarray]) -> np.ndarray:
     at = np.cumsum([0, *map(len, sets[:-1])])
     for k, seed in enumerate(_SEEDS):
         out[:, k] = np.minimum.reduceat((members ^ (seed >> np.uint64(7))) * seed, at)
-    return (mix(out) & ~np.uint64(31)) | np.arange(COORDINATES, dtype=np.uint64)
+    return (mix(out) & ~np.uint64(63)) | np.arange(COORDINATES, dtype=np.uint64)
 
 
 def _sign(size: int):
     """Arrow function: doc_id, text to doc_id, n_shingles, fingerprint, signature."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             words, at = text_words(batch.column(1))
             sets = [np.unique(shingles(words[a:b], size)) for a, b in zip(at, at[1:])]
             full = [s for s in sets if len(s)]
@@ -86,7 +90,7 @@ def _sign(size: int):
 def _shingle_sets(size: int, wanted: np.ndarray):
     """Arrow function: doc_id, text, place to the full shingle sets of the documents whose place is ``wanted``."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             place = batch.column(2).to_numpy()
             batch = batch.filter(pa.array(wanted[place >> 3] >> (place & 7) & 1, pa.uint8()).cast(pa.bool_()))
             words, at = text_words(batch.column(1))
@@ -120,7 +124,7 @@ def _postings(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Values that no other entry has are the rarest: they take up the start of the prefix.
     prefix = F.slice("shared", 1, F.size("shared") - (MATCHES - 1))
     kept = materialize(shared.select("entry", prefix["token"].alias("prefix"),
-                                     F.col("shared")["token"].alias("signature")), "shared-coordinates")
+                                     F.transform("shared", lambda c: F.hash(c["token"])).alias("signature")), "shared-coordinates")
     return kept.select("entry", F.explode("prefix").alias("token")), kept.select("entry", "signature")
 
 
@@ -145,9 +149,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _leader_pairs(postings: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
-    """Each list's entries paired with its leader where no link joins them yet."""
+    """Each list's entries paired with its leader where no link joins them yet.
+
+    At first all lists prefer the same leaders, which needs few pairs. Later each
+    list draws its own, so an entry that misses one leader meets many others.
+    """
     lists = postings.join(groups, "entry")
-    order = F.xxhash64("entry", F.lit(seed)) if seed else F.col("entry")
+    order = F.xxhash64("entry", "token", F.lit(seed)) if seed else F.col("entry")
     leaders = lists.groupBy("token").agg(F.min(F.struct(order.alias("o"), "entry", "component")).alias("leader"))
     return (lists.join(leaders, "token").where("component <> leader.component")
             .select(F.least("entry", "leader.entry").alias("a"), F.greatest("entry", "leader.entry").alias("b"))
@@ -169,17 +177,62 @@ def _remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
             .select(F.least("x", "entry").alias("a"), F.greatest("x", "entry").alias("b")).distinct())
 
 
-def _groups(postings: DataFrame, entries: DataFrame, rounds: int, linked) -> DataFrame:
-    """Connected ``entries`` where ``linked`` keeps the pairs (a, b) of a list that are links: entry, component."""
+def _tied(postings: DataFrame, entries: DataFrame, rounds: int, linked) -> tuple[DataFrame, DataFrame]:
+    """Components of ``entries`` after each list chose leaders, and the links; ``linked`` keeps the pairs (a, b) that are."""
     groups, links = entries.select("entry", F.col("entry").alias("component")), None
-    for step in range(rounds + 1):
-        pairs = _leader_pairs(postings, groups, step) if step < rounds else _remaining_pairs(postings, groups)
-        found = materialize(linked(pairs), "near-duplicate-links")
-        if found.isEmpty():
-            continue
+    for step in range(rounds):
+        found = materialize(linked(_leader_pairs(postings, groups, step)), "near-duplicate-links")
         links = found if links is None else links.union(found)
-        groups = connected_components(entries.select("entry"), links)
-    return groups
+        if not found.isEmpty():
+            groups = connected_components(entries.select("entry"), links)
+    return groups, links
+
+
+def _block_links(percent: int):
+    """Arrow function for one block: links (a, b) from its outside entries to each other component."""
+    def run(table: pa.Table) -> pa.Table:
+        entry, component, outside = (table.column(c).to_numpy() for c in ("entry", "component", "outside"))
+        lists = table.column("shingles").combine_chunks()
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        size = np.diff(bounds)
+        _, shingle = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(entry)), size)
+        inside = ~outside[owner]
+        order = np.argsort(shingle[inside], kind="stable")
+        holders = owner[inside][order]
+        start = np.searchsorted(shingle[inside][order], np.arange(shingle.max(initial=0) + 2))
+        links = []
+        for x in np.flatnonzero(outside):
+            own = shingle[bounds[x]:bounds[x + 1]]
+            found = [holders[a:b] for a, b in zip(start[own].tolist(), start[own + 1].tolist()) if b > a]
+            if found:
+                common = np.bincount(np.concatenate(found), minlength=len(entry))
+                alike = np.flatnonzero((common > 0) & (100 * common >= percent * (size + size[x] - common)) & (component != component[x]))
+                links += [(entry[x], entry[alike[k]]) for k in np.unique(component[alike], return_index=True)[1]]
+        a, b = zip(*links) if links else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _links_across(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the components of each loose group (entry, component, loose)."""
+    sizes = groups.groupBy("loose", "component").agg(F.count("*").alias("n")).groupBy("loose").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts")).where("parts > 1")
+    blocks = lambda n: F.floor(n / BLOCK).cast("int")
+    members = groups.join(sizes, "loose").select(
+        "loose", "component", "entry", (F.col("component") != F.col("largest.component")).alias("outside"),
+        blocks(F.col("n")).alias("last"), blocks(F.col("n") - F.col("largest.n")).alias("last_outside"))
+    place = lambda last: F.pmod(F.hash("entry"), last + 1)
+
+    def cells(count: str, row, column, outside: bool):
+        return F.transform(F.sequence(F.lit(0), F.col(count)), lambda i: F.struct(
+            row(i).alias("row"), column(i).alias("column"), F.lit(outside).alias("outside")))
+
+    compared = cells("last_outside", lambda i: i, lambda i: place(F.col("last")), False)
+    asking = F.when(F.col("outside"), cells("last", lambda i: place(F.col("last_outside")), lambda i: i, True))
+    spread = members.join(sets, "entry").withColumn("cell", F.explode(F.concat(compared, F.coalesce(asking, F.slice(compared, 1, 0)))))
+    return spread.select("loose", "cell.row", "cell.column", "cell.outside", "entry", "component", "shingles").groupBy(
+        "loose", "row", "column").applyInArrow(_block_links(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -202,12 +255,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min("doc_id").alias("entry"), F.first("signature").alias("signature")).where("entry is not null"),
         "distinct-shingle-sets")
     postings, signatures = _postings(entries.select("entry", "signature"))
-    loose = _groups(postings, signatures, 1, lambda pairs: _agreeing(pairs, signatures))
-    paired = loose.join(loose.groupBy("component").agg(F.count("*").alias("n")).where("n > 1"), "component")
-    beside = materialize(signatures.join(paired.select("entry"), "entry", "left_semi"), "possible-copies")
+    agreeing = lambda pairs: _agreeing(pairs, signatures)
+    loose, links = _tied(postings, signatures, LEADER_ROUNDS, agreeing)
+    links = links.union(materialize(agreeing(_remaining_pairs(postings, loose)), "near-duplicate-links"))
+    loose = connected_components(signatures.select("entry"), links).withColumnRenamed("component", "loose")
+    company = loose.groupBy("loose").agg(F.count("*").alias("n")).where("n > 1").select("loose")
+    beside = materialize(signatures.join(loose.join(company, "loose"), "entry"), "possible-copies")
+
     sets = _read_sets(texts, beside.select("entry"), shingle_words)
-    groups = _groups(postings.join(beside.select("entry"), "entry", "left_semi"), beside, LEADER_ROUNDS,
-                     lambda pairs: _similar(_agreeing(pairs, beside), sets, percent))
+    groups, links = _tied(postings.join(beside.select("entry"), "entry", "left_semi"), beside, 1,
+                          lambda pairs: _similar(_agreeing(pairs, beside), sets, percent))
+    links = links.union(materialize(_links_across(groups.join(beside.select("entry", "loose"), "entry"), sets, percent),
+                                    "near-duplicate-links"))
+    groups = connected_components(beside.select("entry"), links)
     labelled = entries.join(groups, "entry", "left").select(
         "fingerprint", F.coalesce("component", "entry").alias("component_id"))
     alone = F.when(F.col("fingerprint").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
