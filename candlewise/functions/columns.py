@@ -12,10 +12,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from candlewise.params import MINUTE_MS
 
 
+MILLIS_PER_DAY = 86_400_000
+
+# Standard JSON only.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# What a number looks like. A cast alone also takes suffixes such as "1.5d".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,13 +37,19 @@ def to_number(c: str | Column, strict: bool = True) -> Column:
     session's ANSI setting; without it such text becomes null.
     """
     c = _col(c)
-    value = c.try_cast("double")
+    value = F.when(c.cast("string").rlike(NUMBER), c.try_cast("double"))
     if not strict:
         return value
     return F.when(c.isNotNull() & value.isNull(),
                   F.raise_error(F.concat(F.lit("not a number: "), c))).otherwise(value)
 
 
+def event_date(ms: str | Column) -> Column:
+    """UTC date of epoch milliseconds, whatever the session's time zone; null outside the years 1 to 9999."""
+    days = F.floor(_col(ms) / MILLIS_PER_DAY)
+    return F.date_from_unix_date(F.when(days.between(-719162, 2932896), days.try_cast("int")))
+
+
 def from_epoch_ms(c: str | Column) -> Column:
     """Epoch milliseconds to a timestamp."""
     return F.timestamp_millis(_col(c))
@@ -115,8 +131,17 @@ def decode_value(c: str | Column = "value") -> Column:
 
 
 def parse_json(c: str | Column, schema) -> Column:
-    """Permissive JSON parse: a bad field is null, a bad record is all null."""
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
+    """Permissive JSON parse: a bad field is null, text that isn't one JSON object gives null.
+
+    The parser stops after the first value, so the text is read as the only
+    entry of an array, where anything before or after the object is an error.
+    """
+    return only_entry(F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), ArrayType(schema), STRICT_JSON))
+
+
+def only_entry(entries: Column) -> Column:
+    """The entry of an array that has exactly one, else null."""
+    return F.when(F.size(entries) == 1, F.get(entries, 0))
 
 
 def candle_direction(o: str | Column = "o", c: str | Column = "c") -> Column:

@@ -22,14 +22,18 @@ tokens to the lexicon instead.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon turned into an in-expression map. Spark looks keys up in a
-# literal map by scanning it, so the map stays small.
-MAX_LEXICON_WORDS = 2000
+# Largest lexicon sent along with the expressions, a few megabytes.
+MAX_LEXICON_WORDS = 100_000
+
+# Spark looks keys up in a literal map by scanning it, so words are dealt by
+# their hash to maps of about this size.
+WORDS_PER_MAP = 8
 
 TOKEN_PATTERN = "[a-z]+"
 
@@ -40,21 +44,20 @@ class LexiconTooLarge(ValueError):
 
 @dataclass(frozen=True)
 class InlineLexicon:
-    """A lexicon inlined into expressions: its words and a ``word -> (kind, weight)`` map."""
+    """A lexicon inlined into expressions: its words and ``word -> (kind, weight)`` maps by hash."""
 
     words: tuple[str, ...]
-    entries: Column
+    maps: Column
 
     def entry(self, token: Column) -> Column:
         """The ``(kind, weight)`` of a token, or null.
 
-        Spark looks a key up in a literal map by scanning it, while a test
-        against a literal word list of more than a few entries is a hash-set
-        probe; most tokens are not in the lexicon, so the probe runs first.
+        A test against a literal word list of more than a few entries is a
+        hash-set probe; most tokens are not in the lexicon, so it runs first.
         """
         if not self.words:
             return F.lit(None).cast("struct<kind:string,weight:double>")
-        return F.when(token.isin(*self.words), self.entries[token])
+        return F.when(token.isin(*self.words), F.get(self.maps, F.pmod(F.hash(token), F.size(self.maps)))[token])
 
 
 def lexicon_lookup(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> InlineLexicon:
@@ -64,17 +67,20 @@ def lexicon_lookup(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> In
     the table holds more, so the caller can take the join path.
     """
     rows = (lexicon.select(F.lower("word").alias("word"), F.lower("kind").alias("kind"),
-                           F.col("weight").cast("double").alias("weight"))
+                           F.col("weight").cast("double").alias("weight"), F.hash(F.lower("word")).alias("hash"))
             .where(F.col("word").isNotNull() & F.col("kind").isNotNull() & F.col("weight").isNotNull())
             .limit(max_words + 1).collect())
     if len(rows) > max_words:
         raise LexiconTooLarge(f"lexicon has more than {max_words} words")
     if not rows:
         return InlineLexicon((), F.lit(None))
-    keys = F.array(*[F.lit(r["word"]) for r in rows])
-    values = F.array(*[F.struct(F.lit(r["kind"]).alias("kind"), F.lit(r["weight"]).alias("weight"))
-                       for r in rows])
-    return InlineLexicon(tuple(r["word"] for r in rows), F.map_from_arrays(keys, values))
+    count = len(rows) // WORDS_PER_MAP + 1
+    maps: list[dict] = [{} for _ in range(count)]
+    for r in rows:
+        maps[r["hash"] % count][r["word"]] = {"kind": r["kind"], "weight": r["weight"]}
+    # JSON keeps the plan small: it is one literal until Spark folds it into the maps.
+    return InlineLexicon(tuple(r["word"] for r in rows), F.from_json(
+        F.lit(json.dumps(maps)), "array<map<string,struct<kind:string,weight:double>>>"))
 
 
 def tokens(text: Column) -> Column:

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from candlewise.functions.columns import (
     bucket_from_epoch_ms,
+    STRICT_JSON,
     candle_direction,
+    event_date,
     lookback_bounds,
+    only_entry,
     plain_number_text,
     to_number,
 )
@@ -28,9 +32,7 @@ def _event_date_range(df: DataFrame, lo_ms: int, hi_ms: int) -> Column | None:
     """Partition predicate for stores partitioned by ``event_date``."""
     if "event_date" not in df.columns:
         return None
-    lo_day = F.to_date(F.timestamp_millis(F.lit(lo_ms)))
-    hi_day = F.to_date(F.timestamp_millis(F.lit(hi_ms)))
-    return F.col("event_date").between(lo_day, hi_day)
+    return F.col("event_date").between(event_date(F.lit(lo_ms)), event_date(F.lit(hi_ms)))
 
 
 def in_range_candles(candles: DataFrame, as_of_ms: int, hours: float = HOURS) -> DataFrame:
@@ -186,7 +188,8 @@ def project_kline(polls: DataFrame, response: str = "response") -> DataFrame:
     error object, broken text or a missing position gives null fields.
     String fields keep the sent text exactly.
     """
-    first = F.get(F.from_json(F.col(response), KLINE_RESPONSE), 0)
+    whole = F.concat(F.lit("["), F.col(response), F.lit("]"))
+    first = F.get(only_entry(F.from_json(whole, ArrayType(KLINE_RESPONSE), STRICT_JSON)), 0)
 
     def at(i: int) -> Column:
         return F.get(first, i)

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.functions.columns import encode_json, lookback_bounds, mentions
+from candlewise.functions.columns import encode_json, event_date, lookback_bounds, mentions
 from candlewise.params import BTC_KEYWORDS, HOURS
 from candlewise.schemas import COMMENT_COLUMNS
 
@@ -18,8 +18,7 @@ def recent_comments(comments: DataFrame, as_of_ms: int, hours: float = HOURS) ->
     lo, hi = lookback_bounds(as_of_ms, hours)
     cond = (F.col("created_utc") > F.lit(lo / 1000.0)) & (F.col("created_utc") < F.lit(hi / 1000.0))
     if "event_date" in comments.columns:
-        cond = F.col("event_date").between(
-            F.to_date(F.timestamp_millis(F.lit(lo))), F.to_date(F.timestamp_millis(F.lit(hi)))) & cond
+        cond = F.col("event_date").between(event_date(F.lit(lo)), event_date(F.lit(hi))) & cond
     return comments.where(cond)
 
 

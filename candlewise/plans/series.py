@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.functions.columns import keyword_pattern
+from candlewise.functions.columns import event_date, keyword_pattern
 from candlewise.operators.candles import dedup_snapshots, in_range_candles, recent_candles, type_candles
 from candlewise.operators.comments import filter_keywords, mention_comments, recent_comments
 from candlewise.operators.ordering import with_positions
@@ -123,7 +123,7 @@ def price_sentiment_history(candles: DataFrame, comments: DataFrame, lexicon: Da
     best = dedup_snapshots(candles, columns=CANDLE_COLUMNS)
     sentiment = mention_sentiment(comments, lexicon, None, None, keywords, mode)
     joined = join_sentiment(type_candles(best), sentiment, bounded=False)
-    return joined.select(*SERIES_COLUMNS).withColumn("event_date", F.to_date(F.timestamp_millis("x")))
+    return joined.select(*SERIES_COLUMNS).withColumn("event_date", event_date("x"))
 
 
 def input_status(candles: DataFrame, comments: DataFrame, as_of_ms: int, hours: float = HOURS,

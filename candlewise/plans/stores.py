@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from candlewise.functions.columns import encode_json
+from candlewise.functions.columns import encode_json, event_date
 from candlewise.operators.candles import dedup_snapshots, project_kline
 from candlewise.operators.comments import (
     comment_message,
@@ -33,13 +33,13 @@ CANDLE_MESSAGE_COLUMNS = ["symbol", "polled_at"] + CANDLE_COLUMNS[1:]
 def candle_event_date(open_time: str | Column = "open_time") -> Column:
     """Partition date of a candle: the UTC date of its open time."""
     c = F.col(open_time) if isinstance(open_time, str) else open_time
-    return F.to_date(F.timestamp_millis(c))
+    return event_date(c)
 
 
 def comment_event_date(created_utc: str | Column = "created_utc") -> Column:
     """Partition date of a comment: the UTC date of its creation time."""
     c = F.col(created_utc) if isinstance(created_utc, str) else created_utc
-    return F.to_date(F.timestamp_seconds(c))
+    return event_date(c * 1000)
 
 
 # ---- collection ---------------------------------------------------------------
@@ -74,20 +74,32 @@ def write_topic(messages: DataFrame, target: str, fmt: str = "parquet", topic: s
 
 # ---- stores -------------------------------------------------------------------
 
-def write_store(df: DataFrame, target: str, event_date: Column, mode: str = "append",
-                cluster: bool = True) -> None:
+#: What orders the rows of a date in each store.
+CANDLE_ORDER, COMMENT_ORDER = ("symbol", "open_time"), ("created_utc", "id")
+
+
+def _refuse_stream_sink(spark: SparkSession, target: str) -> None:
+    log = spark._jvm.org.apache.hadoop.fs.Path(target, "_spark_metadata")
+    if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"{target} belongs to a stream; build a separate store from it")
+
+
+def write_store(df: DataFrame, target: str, date: Column, mode: str = "append",
+                within: tuple[str, ...] = ()) -> None:
     """Writes rows to a store partitioned by ``event_date``.
 
     ``mode`` is Spark's save mode; the default appends, ``errorifexists``
     refuses to touch an existing folder.
 
-    With ``cluster`` the rows are range-partitioned on ``event_date`` first,
-    so each task writes one or a few dates and a date holds a few large
-    files instead of one small file from every task.
+    The rows are range-partitioned on ``event_date`` and then on the columns
+    ``within`` a date first. So a date holds a few large files instead of one
+    small file from every task, and several tasks share a large date.
+
+    A stream's sink keeps a log of its files, and readers of its folder see
+    only those. Batch jobs must not write there, so such a target is refused.
     """
-    dated = df.withColumn("event_date", event_date)
-    if cluster:
-        dated = dated.repartitionByRange("event_date")
+    _refuse_stream_sink(df.sparkSession, target)
+    dated = df.withColumn("event_date", date).repartitionByRange("event_date", *within)
     dated.write.mode(mode).partitionBy("event_date").parquet(target)
 
 
@@ -102,7 +114,7 @@ def backfill_comment_store(feed: DataFrame, target: str, communities: Iterable[s
                            started_at: float = DEFAULT_STARTED_AT) -> None:
     """Appends the kept comments of a raw feed straight to the comment store."""
     kept = flatten_comment(skip_existing(filter_communities(feed, communities), started_at))
-    write_store(kept, target, comment_event_date())
+    write_store(kept, target, comment_event_date(), within=COMMENT_ORDER)
 
 
 def newest_snapshots(polls: DataFrame) -> DataFrame:
@@ -113,11 +125,12 @@ def newest_snapshots(polls: DataFrame) -> DataFrame:
 
 def backfill_candle_store(polls: DataFrame, target: str) -> None:
     """Writes the candle store built from landed poll responses."""
-    write_store(newest_snapshots(polls), target, candle_event_date(), mode="errorifexists")
+    write_store(newest_snapshots(polls), target, candle_event_date(), mode="errorifexists", within=CANDLE_ORDER)
 
 
 def _replace_partitions(spark: SparkSession, staged: str, target: str, schema, everything: bool = False) -> None:
     """Replaces the date partitions of ``target`` that ``staged`` holds, or all of them."""
+    _refuse_stream_sink(spark, target)
     (read_store(spark, staged, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if everything else "dynamic")
      .partitionBy("event_date").parquet(target))
@@ -147,13 +160,13 @@ def upsert_candle_store(spark: SparkSession, store: str, polls: DataFrame, stagi
                                     F.col("polled_at").alias("_polled"))))
     merged = dedup_snapshots(both, tie_break=[F.col("_new"), F.col("_polled")],
                              columns=CANDLE_COLUMNS + ["_new", "_polled"]).select(*CANDLE_COLUMNS)
-    write_store(merged, staging, candle_event_date(), mode="errorifexists")
+    write_store(merged, staging, candle_event_date(), mode="errorifexists", within=CANDLE_ORDER)
     _replace_partitions(spark, staging, store, CANDLE, everything=whole_store)
 
 
 def compact_comment_store(spark: SparkSession, source: DataFrame, target: str) -> None:
     """Writes one row per non-null comment id to ``target``, partitioned by event date."""
-    write_store(compact_comments(source), target, comment_event_date(), mode="errorifexists")
+    write_store(compact_comments(source), target, comment_event_date(), mode="errorifexists", within=COMMENT_ORDER)
 
 
 def compact_comment_store_in_place(spark: SparkSession, store: str, staging: str) -> None:

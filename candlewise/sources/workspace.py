@@ -12,14 +12,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test
-    session, a fresh local folder is made and registered.
+    checkpoint directory). Only a local session without either gets a fresh
+    local folder; on a cluster, executors couldn't see each other's files there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="candlewise-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -1,17 +1,9 @@
-import os
 import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(DATA_ROOT, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="candlewise-test-checkpoints-")
