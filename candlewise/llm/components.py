@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from candlewise.sources.workspace import materialize
 
 
-def connected_components(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Smallest entry reachable from each of ``entries`` (entry) over ``links`` (a, b).
+def connected_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (entry, component) after ``links`` (a, b) have joined some of them.
 
-    Returns ``entry, component``. Each round hands every entry the smallest
-    label among its neighbours and then follows that label one step further, so
-    labels travel twice as far each time. Rounds are written to the shared
-    checkpoint folder; labels never pass through the driver.
+    A component is named by its smallest entry; to begin with, every entry is
+    its own. Each round offers every entry the smallest label among its
+    neighbours, hands the offer on to the entry that names its group, and then
+    follows each label one step further, so whole groups move at once and few
+    rounds are needed. Rounds are written to the shared checkpoint folder;
+    labels never pass through the driver.
     """
+    links = links.union(groups.where("entry <> component").select("entry", "component"))
     both = links.union(links.select("b", "a")).toDF("entry", "neighbour")
-    labels = entries.select("entry", F.col("entry").alias("component"))
+    labels = groups.select("entry", "component")
     while True:
         near = (both.join(labels.toDF("neighbour", "offered"), "neighbour")
                 .groupBy("entry").agg(F.min("offered").alias("offered")))
-        lowered = labels.join(near, "entry", "left").select(
+        offers = (labels.join(near, "entry").where("offered < component")
+                  .select(F.explode(F.array("entry", "component")).alias("entry"), "offered")
+                  .groupBy("entry").agg(F.min("offered").alias("offered")))
+        lowered = labels.join(offers, "entry", "left").select(
             "entry", F.col("component").alias("before"), F.least("component", "offered").alias("component"))
         onward = labels.toDF("component", "further")
         after = materialize(lowered.join(onward, "component", "left").select(

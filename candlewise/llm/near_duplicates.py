@@ -177,15 +177,18 @@ def _remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
             .select(F.least("x", "entry").alias("a"), F.greatest("x", "entry").alias("b")).distinct())
 
 
-def _tied(postings: DataFrame, entries: DataFrame, rounds: int, linked) -> tuple[DataFrame, DataFrame]:
-    """Components of ``entries`` after each list chose leaders, and the links; ``linked`` keeps the pairs (a, b) that are."""
-    groups, links = entries.select("entry", F.col("entry").alias("component")), None
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after ``links`` joined some of them."""
+    found = materialize(links, "near-duplicate-links")
+    return groups if found.isEmpty() else connected_components(groups, found)
+
+
+def _tied(postings: DataFrame, entries: DataFrame, rounds: int, linked) -> DataFrame:
+    """Components of ``entries`` after each list chose leaders; ``linked`` keeps the pairs (a, b) that are links."""
+    groups = entries.select("entry", F.col("entry").alias("component"))
     for step in range(rounds):
-        found = materialize(linked(_leader_pairs(postings, groups, step)), "near-duplicate-links")
-        links = found if links is None else links.union(found)
-        if not found.isEmpty():
-            groups = connected_components(entries.select("entry"), links)
-    return groups, links
+        groups = _joined(groups, linked(_leader_pairs(postings, groups, step)))
+    return groups
 
 
 def _block_links(percent: int):
@@ -256,18 +259,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "distinct-shingle-sets")
     postings, signatures = _postings(entries.select("entry", "signature"))
     agreeing = lambda pairs: _agreeing(pairs, signatures)
-    loose, links = _tied(postings, signatures, LEADER_ROUNDS, agreeing)
-    links = links.union(materialize(agreeing(_remaining_pairs(postings, loose)), "near-duplicate-links"))
-    loose = connected_components(signatures.select("entry"), links).withColumnRenamed("component", "loose")
+    loose = _tied(postings, signatures, LEADER_ROUNDS, agreeing)
+    loose = _joined(loose, agreeing(_remaining_pairs(postings, loose))).withColumnRenamed("component", "loose")
     company = loose.groupBy("loose").agg(F.count("*").alias("n")).where("n > 1").select("loose")
     beside = materialize(signatures.join(loose.join(company, "loose"), "entry"), "possible-copies")
 
     sets = _read_sets(texts, beside.select("entry"), shingle_words)
-    groups, links = _tied(postings.join(beside.select("entry"), "entry", "left_semi"), beside, 1,
-                          lambda pairs: _similar(_agreeing(pairs, beside), sets, percent))
-    links = links.union(materialize(_links_across(groups.join(beside.select("entry", "loose"), "entry"), sets, percent),
-                                    "near-duplicate-links"))
-    groups = connected_components(beside.select("entry"), links)
+    groups = _tied(postings.join(beside.select("entry"), "entry", "left_semi"), beside, 1,
+                   lambda pairs: _similar(_agreeing(pairs, beside), sets, percent))
+    groups = _joined(groups, _links_across(groups.join(beside.select("entry", "loose"), "entry"), sets, percent))
     labelled = entries.join(groups, "entry", "left").select(
         "fingerprint", F.coalesce("component", "entry").alias("component_id"))
     alone = F.when(F.col("fingerprint").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

@@ -66,7 +66,7 @@ def test_no_documents(spark):
 def test_components_of_a_long_path(spark):
     entries = spark.range(60).toDF("entry")
     links = entries.where("entry > 0 and entry <> 40").selectExpr("entry as a", "entry - 1 as b")
-    got = dict(connected_components(entries, links).collect())
+    got = dict(connected_components(entries.withColumn("component", F.col("entry")), links).collect())
     assert got == {i: 0 if i < 40 else 40 for i in range(60)}
 
 
