@@ -1,9 +1,10 @@
 """Candle operators: range filters, typing, snapshot selection, building
 candles from trades, and the chart's price statistics.
 
-Every per-key selection here is a hash aggregation with ``max_by`` rather
-than a sorted window, so Spark combines rows map-side before the shuffle and
-a hot symbol or minute never lands whole in one task.
+Every per-key selection here is an aggregation with ``max_by`` rather than a
+window. Spark sorts each task's rows by key, as the chosen values are text, and
+keeps one per key before the shuffle, so a hot symbol or minute never lands
+whole in one task.
 """
 
 from __future__ import annotations

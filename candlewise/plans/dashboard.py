@@ -1,9 +1,9 @@
 """The whole dashboard analysis for every symbol at once.
 
-The joined series is built once and written to the run's folder; the
-candlestick, sentiment, fitted and forecast series and the error metrics
-are all read from that written table, so each is a short plan and a lost
-executor recomputes only from the written series. Each symbol's model and
+The joined series and the fitted prices are built once and written to the
+run's folder; the chart series, the forecast and the error metrics are read
+from these tables, so each is a short plan and a lost executor recomputes only
+from what is written. Each symbol's model and
 scaler are saved beside the result.
 """
 
@@ -58,7 +58,9 @@ def dashboard(spark: SparkSession, candles: DataFrame, comments: DataFrame, lexi
     models = spark.read.parquet(models_path)
     saved_stats = models.select("symbol", "c_min", "c_max", "s_min", "s_max")
 
-    fitted = FC.predict_prices(windows, models, saved_stats)
+    fitted_path = f"{run_dir}/fitted"
+    FC.predict_prices(windows, models, saved_stats).write.parquet(fitted_path)
+    fitted = spark.read.parquet(fitted_path)
     metrics = FC.forecast_errors(fitted)
     forecast = FC.recursive_forecast(FE.seed_window(scaled), models, saved_stats)
 

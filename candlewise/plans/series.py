@@ -21,6 +21,7 @@ from candlewise.operators.ordering import with_positions
 from candlewise.operators.sentiment import join_sentiment, minute_sentiment, with_polarity
 from candlewise.params import BTC_KEYWORDS, DEFAULT_SYMBOL_KEYWORDS, HOURS
 from candlewise.schemas import CANDLE_COLUMNS
+from candlewise.sources.workspace import materialize
 
 SERIES_COLUMNS = ["symbol", "x", "o", "h", "l", "c", "volume", "sentiment", "mention_count"]
 
@@ -109,10 +110,11 @@ def model_series(candles: DataFrame, comments: DataFrame, lexicon: DataFrame, as
     """One row per symbol and minute, ordered by ``pos``, ready for modelling.
 
     The snapshot with the most trades stands for each minute before the join.
+    The joined rows are written once, as numbering them reads them twice.
     """
     best = dedup_snapshots(in_range_candles(candles, as_of_ms, hours), columns=CANDLE_COLUMNS)
     sentiment = mention_sentiment(comments, lexicon, as_of_ms, hours, keywords, mode)
-    joined = join_sentiment(type_candles(best), sentiment, bounded=_bounded(hours))
+    joined = materialize(join_sentiment(type_candles(best), sentiment, bounded=_bounded(hours)), "joined_series")
     return with_positions(joined).select("symbol", "x", "pos", "o", "h", "l", "c", "volume",
                                          "sentiment", "mention_count")
 
