@@ -1,25 +1,77 @@
-"""Connected components of a link table, computed as repeated joins."""
+"""Connected components of a link table: trees within tasks, then repeated joins across them."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewise.sources.workspace import materialize
 
+#: Links that a task holds at once (16 MB).
+TASK_LINKS = 1 << 20
 
-def connected_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+
+def _stars(table: pa.Table) -> pa.RecordBatch:
+    """Links (a, b) as links from each entry to the smallest one that it reaches in ``table``."""
+    a, b = (column.to_numpy() for column in table.columns)
+    entries, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    top = np.arange(len(entries))
+    a, b = at[:len(a)], at[len(a):]
+    while len(a):
+        np.minimum.at(top, np.maximum(top[a], top[b]), np.minimum(top[a], top[b]))
+        while (top[top] != top).any():
+            top = top[top]
+        apart = top[a] != top[b]
+        a, b = a[apart], b[apart]
+    below = top != np.arange(len(entries))
+    return pa.record_batch([pa.array(entries[below]), pa.array(entries[top[below]])], ["entry", "component"])
+
+
+def _shorten(held_links: int):
+    """Arrow function: the same components with fewer and shorter links, ``held_links`` at a time."""
+    def run(batches):
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= held_links:
+                yield _stars(pa.Table.from_batches(held))
+                held, n = [], 0
+        if held:
+            yield _stars(pa.Table.from_batches(held))
+    return run
+
+
+def connected_components(groups: DataFrame, links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``groups`` (entry, component) after ``links`` (a, b) have joined some of them.
 
     A component is named by its smallest entry; to begin with, every entry is
-    its own. Each round offers every entry the smallest label among its
-    neighbours, hands the offer on to the entry that names its group, and then
-    follows each label one step further, so whole groups move at once and few
-    rounds are needed. Rounds are written to the shared checkpoint folder;
-    labels never pass through the driver.
+    its own. Each task first replaces the links it reads, ``task_links`` at a
+    time, by links to the smallest entry they lead to. If one such portion held
+    all links, these are the components. Otherwise label rounds join what
+    different portions found.
     """
     links = links.union(groups.where("entry <> component").select("entry", "component"))
-    both = links.union(links.select("b", "a")).toDF("entry", "neighbour")
+    portions = -(-links.count() // task_links)
+    if not portions:
+        return groups
+    stars = materialize(links.coalesce(portions).mapInArrow(_shorten(task_links), "entry bigint, component bigint"), "link-stars")
+    if portions > 1:
+        return _spread_labels(groups, stars)
+    return materialize(groups.select("entry").join(stars, "entry", "left").select(
+        "entry", F.coalesce("component", "entry").alias("component")), "component-labels")
+
+
+def _spread_labels(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components by label rounds, each written to the shared checkpoint folder.
+
+    Each round offers every entry the smallest label among its neighbours, hands
+    the offer on to the entry that names its group, and then follows each label
+    one step further, so whole groups move at once and few rounds are needed.
+    """
+    both = links.union(links.select("component", "entry")).toDF("entry", "neighbour")
     labels = groups.select("entry", "component")
     while True:
         near = (both.join(labels.toDF("neighbour", "offered"), "neighbour")

@@ -179,8 +179,7 @@ def _remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` after ``links`` joined some of them."""
-    found = materialize(links, "near-duplicate-links")
-    return groups if found.isEmpty() else connected_components(groups, found)
+    return connected_components(groups, materialize(links, "near-duplicate-links"))
 
 
 def _tied(postings: DataFrame, entries: DataFrame, rounds: int, linked) -> DataFrame:

@@ -63,10 +63,11 @@ def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("task_links", [5, 1 << 20])
+def test_components_of_a_long_path(spark, task_links):
     entries = spark.range(60).toDF("entry")
     links = entries.where("entry > 0 and entry <> 40").selectExpr("entry as a", "entry - 1 as b")
-    got = dict(connected_components(entries.withColumn("component", F.col("entry")), links).collect())
+    got = dict(connected_components(entries.withColumn("component", F.col("entry")), links, task_links).collect())
     assert got == {i: 0 if i < 40 else 40 for i in range(60)}
 
 
