@@ -11,7 +11,8 @@ directly or through others form one group.
    so only pairs with that many agreements matter. Such a pair must share one
    of the ``COORDINATES - MATCHES + 1`` rarest values of both (prefix
    merging): the longest posting lists, those of very common phrases, are
-   skipped.
+   skipped. Sets of very different sizes can't be similar, so lists are kept
+   apart by size class.
 3. Within a list, entries are compared with one leader, not with each other.
    What a leader ties together needs no more pairs. Then only entries outside
    a list's largest group are compared with the rest. This gives loose groups
@@ -28,6 +29,7 @@ partial aggregation, and Spark splits skewed join partitions at run time.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -114,18 +116,22 @@ def _read_sets(texts: DataFrame, entries: DataFrame, size: int) -> DataFrame:
     return materialize(read.join(entries, "entry", "left_semi").dropDuplicates(["entry"]), "shingle-sets")
 
 
-def _postings(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _postings(entries: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Prefix posting lists (token, entry), and the signatures of entries that can have a partner."""
-    tokens = entries.select("entry", F.explode("signature").alias("token"))
+    # Sizes of similar sets differ by one class at most, so each set also joins the next class. The margin is for rounding.
+    size_class = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-6))
+    tokens = (entries.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+              .select("entry", "class", F.explode("signature").alias("value"))
+              .select("entry", "class", F.xxhash64("value", "class").alias("token")))
     lists = tokens.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
-    shared = (tokens.join(lists, "token").groupBy("entry")
+    shared = (tokens.join(lists, "token").groupBy("entry", "class")
               .agg(F.sort_array(F.collect_list(F.struct("length", "token"))).alias("shared"))
               .where(F.size("shared") >= MATCHES))
     # Values that no other entry has are the rarest: they take up the start of the prefix.
     prefix = F.slice("shared", 1, F.size("shared") - (MATCHES - 1))
-    kept = materialize(shared.select("entry", prefix["token"].alias("prefix"),
-                                     F.transform("shared", lambda c: F.hash(c["token"])).alias("signature")), "shared-coordinates")
-    return kept.select("entry", F.explode("prefix").alias("token")), kept.select("entry", "signature")
+    kept = materialize(shared.select("entry", prefix["token"].alias("prefix")), "shared-coordinates")
+    signatures = entries.join(kept, "entry", "left_semi").select("entry", F.transform("signature", lambda value: F.hash(value)).alias("signature"))
+    return kept.select("entry", F.explode("prefix").alias("token")), materialize(signatures, "short-signatures")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -254,9 +260,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         _sign(shingle_words), "doc_id bigint, n_shingles bigint, fingerprint binary, signature array<bigint>"),
         "shingle-signatures")
     entries = materialize(signed.where("fingerprint is not null").groupBy("fingerprint").agg(
-        F.min("doc_id").alias("entry"), F.first("signature").alias("signature")).where("entry is not null"),
+        F.min("doc_id").alias("entry"), F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature")).where("entry is not null"),
         "distinct-shingle-sets")
-    postings, signatures = _postings(entries.select("entry", "signature"))
+    postings, signatures = _postings(entries, percent)
     agreeing = lambda pairs: _agreeing(pairs, signatures)
     loose = _tied(postings, signatures, LEADER_ROUNDS, agreeing)
     loose = _joined(loose, agreeing(_remaining_pairs(postings, loose))).withColumnRenamed("component", "loose")

@@ -128,3 +128,14 @@ def test_content_parts_keep_their_order(spark):
     assert row.formatted == ("<|im_start|>user\nsee <|image|> and <\\|image|><|audio|><|document|><|im_end|>\n"
                              "<|im_start|>assistant\n<|im_end|>\n")
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 3), ("audio", "b.wav", 38), ("document", "c.pdf", 1200)]
+
+
+def test_sizes_at_the_edge_of_similarity(spark):
+    # One set holds exactly 80 % of the other, at many sizes, so neighbouring size classes must meet.
+    texts = {}
+    for n in range(1, 40):
+        words = [f"n{n}w{i}" for i in range(5 * n + 1)]
+        texts |= {2 * n: " ".join(words[:4 * n + 1]), 2 * n + 1: " ".join(words)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r.doc_id: r[1:] for r in near_duplicates(docs, 2).collect()}
+    assert got == groups(texts, 2)
