@@ -7,6 +7,7 @@ written, its names, and sentences that only its own text or notice has.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 
@@ -180,15 +181,32 @@ LICENSES = [
     ("eula", "end user license", "licenseref eula", ["end user license agreement"], []),
 ]
 
-#: What a text must contain, in any case, for any rule to apply. Sentences without it belong to no rule.
-GATE = "licen|permission|redistribution|altered source|unencumbered|endorse or promote|neither the name|advertising materials|this product includes"
+def _fixed_parts(pattern: str) -> list[str]:
+    """Runs of plain characters that stand in every match of ``pattern``."""
+    inner = None
+    while inner != pattern:  # groups may be optional or have alternatives, so none counts; innermost first
+        inner, pattern = pattern, re.sub(r"\([^()]*\)\??", "\n", pattern)
+    return [part.strip() for part in re.split(r"\n|.\?|\.\{[^}]*\}|\[[^]]*\]\??", pattern) if part.strip()]
 
 
 def rules() -> list[Rule]:
     """All signatures: identifiers (priority 4), own sentences (3), and names with (2) and without (1) a version."""
+    def rule(label: str, keyword: str, pattern: str, priority: int) -> Rule:
+        parts = _fixed_parts(pattern)
+        # Not every name of a licence holds its keyword: the Expat License is MIT's.
+        sure = keyword if any(keyword in part for part in parts) else max(parts, key=len)
+        return Rule(label, sure, f"(?<![^ ]){pattern}(?= |$)", priority)
+
     out = []
     for label, keyword, identifier, names, sentences in LICENSES:
         out.append(Rule(label, "spdx license identifier", f"spdx license identifier {identifier}(?= |$)", 4))
-        out += [Rule(label, keyword, f"(?<![^ ]){s}(?= |$)", 3) for s in sentences]
-        out += [Rule(label, keyword, f"(?<![^ ])(?:{n})(?= |$)", 2 if any(c.isdigit() for c in label) else 1) for n in names]
+        out += [rule(label, keyword, s, 3) for s in sentences]
+        out += [rule(label, keyword, n, 2 if any(c.isdigit() for c in label) else 1) for n in names]
     return out
+
+
+def vocabulary() -> list[str]:
+    """Strings of which every text that some rule matches holds at least one."""
+    parts = [_fixed_parts(rule.pattern) for rule in rules()]
+    held = {"licen", *(max(p, key=len) for p in parts if not any("licen" in part for part in p))}
+    return sorted(h for h in held if not any(other in h for other in held - {h}))

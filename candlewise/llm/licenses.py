@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import json
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.llm.license_rules import GATE, rules
+from candlewise.llm.license_rules import rules, vocabulary
 from candlewise.llm.spans import match_spans
 
 #: Phrases that name a licence wherever their words follow one another, and their labels.
@@ -68,9 +69,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     upper, lower = string.ascii_uppercase, string.ascii_lowercase
-    gated = F.when(text.rlike(f"(?i){GATE.replace(' ', '[^0-9a-z]+')}"), F.translate(F.col("words"), upper, lower))
-    read = docs.select("doc_id", "text").select("doc_id", joined_words(text).alias("words"), "text").select(
-        "doc_id", _count_words(F.col("words")).alias("n_words"), gated.alias("words"))
+    told = reduce(Column.__or__, (F.contains("lowered", F.lit(v)) for v in vocabulary()))
+    read = docs.select("doc_id", joined_words(text).alias("words")).select("*", F.lower("words").alias("lowered")).select(
+        "doc_id", _count_words(F.col("words")).alias("n_words"), F.when(told, F.translate("words", upper, lower)).alias("words"))
     phrases = F.when(F.contains("words", F.lit("license")), _phrase_starts(F.col("words")))
     found = F.when(F.col("words").isNotNull(), _detections(F.col("words")))
     none = F.array().cast("array<struct<start:bigint,label:string>>")

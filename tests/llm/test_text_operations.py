@@ -191,6 +191,18 @@ def test_stronger_license_signature_wins(spark):
     assert got == {0: {"gpl-3.0"}, 1: {"apache-2.0"}, 2: set(), 3: {"mit"}}
 
 
+def test_notices_without_the_word_license_are_found(spark):
+    notices = {
+        "Released under the GNU GPL v3.": "gpl-3.0", "GPLv2 or later": "gpl-2.0-or-later", "GNU LGPL v2.1": "lgpl", "GNU AGPL v3": "agpl-3.0",
+        "Creative Commons Attribution 4.0 International": "cc-by", "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "CC0 1.0 Universal Public Domain Dedication": "cc0-1.0", "MIT No Attribution": "mit-0", "2-clause BSD": "bsd-2-clause",
+        "ASL 2.0": "apache-2.0", "This product includes software developed by the Apache Group": "apache-1.0",
+        "Expat License": "mit", "Zero-Clause License": "0bsd", "Internet Systems Consortium license": "isc"}
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id bigint, text string")
+    got = {r.doc_id: {d.label for d in r.detections} for r in find_licenses(docs).collect()}
+    assert [label in got[i] for i, label in enumerate(notices.values())] == [True] * len(notices), got
+
+
 def test_lookahead_makes_windows_exact():
     bpe = ByteBpe(jobs.tokenizer_definition())
     tokenizer = Tokenizer.from_str(jobs.tokenizer_definition())
