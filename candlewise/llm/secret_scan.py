@@ -29,18 +29,47 @@ COPIED_BY = 3
 MASK = "[secret]"
 
 
+#: Names, attributes and calls: what stands after "password =" in code. The last character is the one after the value.
+CODE = r"^[A-Za-z_]\w*(\.[A-Za-z_]\w*)+[^\w.]?$|[(\[]$"
+#: A single name as written in code, with underscores or inner capitals.
+NAME = r"^([A-Za-z]*_[A-Za-z_]*|[a-z]+([A-Z][a-z]*)+)$"
+
+
+def _varied(value: Column) -> Column:
+    return (F.length(value) >= 16) & (F.size(F.array_distinct(F.split(value, ""))) >= 8)
+
+
 def _looks_live(value: Column) -> Column:
     """Long and varied enough to have been generated."""
-    return (F.length(value) >= 16) & (F.size(F.array_distinct(F.split(value, ""))) >= 8) & value.rlike("[0-9]")
+    return _varied(value) & value.rlike("[0-9]")
+
+
+def _assigned_live(text: Column, span: Column) -> Column:
+    """Whether an assigned value is a credential and not code.
+
+    People choose passwords, so after those keywords any quoted value counts,
+    and an unquoted one with a digit or of a passphrase's length. Tokens and
+    keys are generated and must be long.
+    """
+    value = span["value"]
+    chosen = F.substring(text, span["start"] + 1, F.lit(6)).rlike("(?i)^(pass|secret)")
+    quoted = F.substring(text, span["end"] - F.length(value), F.lit(1)).isin("'", '"')
+    code = F.concat(value, F.substring(text, span["end"] + 1, F.lit(1))).rlike(CODE)
+    plain = ~code & (value.rlike("[0-9]") | (_varied(value) & ~value.rlike(NAME)))
+    return _looks_live(value) | (quoted & (chosen | _varied(value))) | (chosen & plain)
 
 
 def _candidates(text: Column) -> Column:
     """All candidates as array<struct<start, kind, end, hash, live>>; kind is the place in KINDS, or after them."""
+    # Access keys have a form of their own that nothing else has.
+    judges = {"assign": lambda s: _assigned_live(text, s), "access": lambda s: F.lit(True)}
+
     def found(kind: int, pattern: str, group: int, least: int) -> Column:
+        live = judges.get(KINDS[kind][0] if kind < len(KINDS) else "", lambda s: _looks_live(s["value"]))
         spans = F.filter(match_spans(text, F.lit(pattern), group), lambda s: F.length(s["value"]) >= least)
         return F.when(text.rlike(pattern), F.transform(spans, lambda s: F.struct(
             s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"),
-            F.xxhash64(s["value"]).alias("hash"), _looks_live(s["value"]).alias("live"))))
+            F.xxhash64(s["value"]).alias("hash"), live(s).alias("live"))))
 
     mixed = r"(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
     parts = [found(i, *rest) for i, (_, *rest) in enumerate(KINDS)]
@@ -55,7 +84,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, findings``, one row for each row. Findings are structs of
     kind, start, end (code points, end exclusive), owners and repositories that
     hold the value, and a verdict: ``copied`` when ``COPIED_BY`` owners have it,
-    else ``live`` when it looks generated, else ``plain``. They are ordered by
+    else ``live`` when it looks like a credential, else ``plain``. They are ordered by
     start and then by kind. ``opaque`` findings overlap no other and are always
     live and of one owner. A null or empty text has no findings. A null owner or
     repository counts as one more of its kind. Repeated rows each give a row and

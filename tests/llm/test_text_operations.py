@@ -183,6 +183,17 @@ def test_who_holds_a_secret_decides(spark):
         3: f"password={copied}", 9: "[secret]' and [secret].", 10: None}
 
 
+def test_short_passwords_are_live_and_code_is_not(spark):
+    # Made-up credentials, each of one owner.
+    live = ['password = "Winter2024x"', "passwd: hunter22", 'secret="swordfish"', "password: correct-horse-battery-staple",
+            "PASSWORD=correcthorsebatterystaple", "token = 'correct-horse-battery-staple'", "AKIA" + "QWERTYUIOPASDFGH", "password: Summer2023z."]
+    code = ["token = request.headers", "password = os.environ['X']", "password = sha256(text)", "secret = self.settings.secret_value",
+            "password = user_supplied_password", "password = currentUserPassword;", "token = currenttoken"]
+    docs = spark.createDataFrame([(i, i, f"o{i}", t) for i, t in enumerate(live + code)], "doc_id bigint, repository bigint, owner string, text string")
+    got = {r.doc_id: [f.verdict for f in r.findings] for r in find_secrets(docs).collect()}
+    assert got == {i: ["live" if i < len(live) else "plain"] for i in range(len(live + code))}
+
+
 def test_stronger_license_signature_wins(spark):
     texts = ["Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: Apache-2.0", "No licence here",
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"]
