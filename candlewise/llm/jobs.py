@@ -11,7 +11,7 @@ from candlewise.llm import chat
 from candlewise.llm.byte_bpe import round_trip_digests
 from candlewise.llm.decontaminate import find_leaks
 from candlewise.llm.language_id import identify_language
-from candlewise.llm.language_model import score_texts
+from candlewise.llm.language_model import score_rows
 from candlewise.llm.licenses import find_licenses
 from candlewise.llm.near_duplicates import near_duplicates
 from candlewise.llm.secret_scan import KINDS, find_secrets
@@ -105,8 +105,9 @@ def similar_vectors_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 def text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document under models of nine tenths of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_texts(docs, docs.where(fold(10) != 0))
+    docs = read_table(spark, data_dir, "documents")
+    # A null doc_id is in no part, so its text is scored but not learned.
+    scored = score_rows(docs.select("doc_id", "text", F.lit(True).alias("scored"), F.coalesce(fold(10) != 0, F.lit(False)).alias("learned")))
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])
 
 

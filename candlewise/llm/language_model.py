@@ -1,20 +1,21 @@
-"""Log-probabilities of texts under a backoff model learned from the corpus.
-
-The model reads a text as bytes, with one space between words and an end mark.
-Its states are the contexts of up to two bytes. A state has an arc for each byte
-that followed it in training; every other byte takes the weighted failure arc to
-the state of the shorter context. There are at most 256 ** 2 + 257 states, so
-the automaton has a fixed size bound and every task holds all of it. Failure
-arcs are followed once when it is compiled. A text is scored in one pass from
-left to right: each byte's arc adds its log-probability and gives the next state.
-
-Beside it stands the smoothed frequency of whole words. There are as many of
-them as the corpus brings: the most frequent are sent to all tasks, the others
-are joined.
+"""Log-probabilities of texts under a backoff model of word sequences learned from the corpus.
+
+The model's states are the contexts of up to ``ORDER - 1`` words. A state has an
+arc for each word that followed it in training and a weighted failure arc to the
+state of the shorter context. The last failure leads to a small automaton that
+spells words byte by byte, so words never seen have a probability too.
+
+There are as many states and arcs as the corpus brings, more than a task can
+hold. Each is a hash with a count. Texts are packed in batches; a batch sends the
+hashes of its word sequences, dealt out by their first bits, to where the counts
+of all batches are added up, and gets the sums back. They travel as packed arrays,
+not as rows.
 """
 
 from __future__ import annotations
 
+import math
+import os
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,15 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.llm.arrow_text import SPACE, WHITE_SPACE, hash_words, joined_bytes, small_batches
+from candlewise.llm.arrow_text import SPACE, WHITE_SPACE, hash_words, joined_bytes, mix, small_batches
 from candlewise.sources.workspace import materialize
 
-#: Added to each word's count.
+#: Words of the longest counted sequence.
+ORDER = 3
+#: Weight of a state's failure arc beside the counts of its other arcs.
+FAILURE = 4.0
+#: Added to each word's count in the base score.
 SMOOTHING = 0.1
-#: Frequent words whose counts are sent to every task; the rest is joined.
-FREQUENT_WORDS = 1 << 16
 END = 10
 _CHUNK = 1 << 20
+#: Hashes of single words are odd, all others even.
+_END_WORD, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814E)
+_STEP, _EVEN = np.uint64(0x9E3779B97F4A7C15), np.uint64(2**64 - 2)
 
 
 def byte_stream(joined: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,31 +72,91 @@ def _summed(codes: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[
     return values, np.bincount(place, np.concatenate(counts), len(values)).astype(np.int64)
 
 
-def _count(batches):
-    """Arrow function: text to counts of byte trigrams (kind 0) and word hashes (kind 1)."""
-    def rows(kind: int, found: list) -> pa.RecordBatch:
-        codes, counts = _summed(*zip(*found))
-        return pa.record_batch([pa.array(np.full(len(codes), kind, np.int32)), pa.array(codes.astype(np.uint64).view(np.int64)),
-                                pa.array(counts)], ["kind", "code", "n"])
-
-    grams, words, held = [], [], 0
-    for batch in small_batches(batches, 0):
-        joined, at = joined_bytes(batch.column(0))
-        words.append(np.unique(hash_words(joined)[1], return_counts=True))
-        held += len(words[-1][0])
-        if held > _CHUNK:
-            yield rows(1, words)
-            words, held = [], 0
-        stream, starts = byte_stream(joined, at)
-        for lo in range(0, len(stream), _CHUNK):
-            grams.append(np.unique(_contexts(stream, starts, lo, min(lo + _CHUNK, len(stream))), return_counts=True))
-        grams = [_summed(*zip(*grams))]
-    if words:
-        yield rows(1, words)
-        yield rows(0, grams)
+def _pack(batches):
+    """Arrow function: doc_id, text, scored, learned to batches of them, each in one value with an id of its own."""
+    for batch in small_batches(batches, 1):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(batch)
+        name = int.from_bytes(os.urandom(8), "little", signed=True)
+        yield pa.record_batch([pa.array([name]), pa.array([batch.nbytes]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                              ["batch", "size", "texts"])
+
+
+def _unpack(texts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
+
+
+def _count_bytes(batches):
+    """Arrow function: packed texts to counts of the byte trigrams in those to learn from."""
+    grams = []
+    for batch in batches:
+        for packed in batch.column("texts"):
+            rows = _unpack(packed)
+            stream, starts = byte_stream(*joined_bytes(rows.filter(rows.column(3)).column(1)))
+            for lo in range(0, len(stream), _CHUNK):
+                grams.append(np.unique(_contexts(stream, starts, lo, min(lo + _CHUNK, len(stream))), return_counts=True))
+            grams = [_summed(*zip(*grams))] if grams else []
+    for codes, counts in grams:
+        yield pa.record_batch([pa.array(codes.astype(np.int64)), pa.array(counts)], ["code", "n"])
 
 
-class BackoffAutomaton:
+def _sequences(joined: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the 1 to ORDER words that end at each place, one row for each length, and the place where each text starts.
+
+    A text is a start mark, its words and an end mark. The hash of a sequence
+    follows from that of its context and its last word.
+    """
+    starts, words = hash_words(joined)
+    bounds = np.searchsorted(starts, at)
+    first = bounds + 2 * np.arange(len(at))
+    single = np.full(first[-1], _END_WORD)
+    inside = np.ones(len(single), bool)
+    inside[first[:-1]] = inside[first[1:] - 1] = False
+    single[inside] = words | np.uint64(1)
+    single[first[:-1]] = _START
+    found = [single]
+    for _ in range(1, ORDER):
+        context = np.concatenate([[_END_WORD], found[-1][:-1]])
+        found.append(mix(context * _STEP + single) & _EVEN)
+    found[-1][first[:-1]] = 0  # no context, and never scored
+    return np.stack(found), first
+
+
+def _ask(bits: int):
+    """Arrow function: packed texts to the hashes of their sequences with counts, by the first ``bits`` bits."""
+    def run(batches):
+        for batch in batches:
+            for name, packed in zip(batch.column("batch"), batch.column("texts")):
+                rows = _unpack(packed)
+                hashes, first = _sequences(*joined_bytes(rows.column(1)))
+                values, place = np.unique(hashes, return_inverse=True)
+                learned = np.repeat(rows.column(3).to_numpy(zero_copy_only=False), np.diff(first))
+                counts = np.bincount(place.ravel(), np.tile(learned, ORDER), len(values)).astype(np.uint32)
+                parts, begin = np.unique(values >> np.uint64(64 - bits), return_index=True)
+                ends = np.append(begin, len(values))
+                blob = lambda x: pa.Array.from_buffers(pa.binary(), len(parts), [
+                    None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+                yield pa.record_batch([pa.array(np.full(len(parts), name.as_py())), pa.array(parts.astype(np.int64)), blob(values), blob(counts)],
+                                      ["batch", "part", "hashes", "counts"])
+    return run
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Each batch's hashes of one part to their counts in all batches; the first row also has the part's words and tokens."""
+    hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in table.column("hashes")]
+    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table.column("counts")])
+    values, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    sums = np.bincount(place, counts, len(values)).astype(np.int64)
+    words = sums[(values & np.uint64(1)).astype(bool)]
+    cuts = np.cumsum([len(h) for h in hashes])[:-1]
+    once = lambda n: pa.array([int(n), *[0] * (len(hashes) - 1)], pa.int64())
+    return pa.table({"batch": table.column("batch"), "part": table.column("part"),
+                     "sums": pa.array([x.tobytes() for x in np.split(sums[place], cuts)], pa.binary()),
+                     "kinds": once((words > 0).sum()), "tokens": once(words.sum())})
+
+
+class SpellingAutomaton:
     """Arcs of all states, compiled to the log10 probability of each byte after each two.
 
     Bytes are numbered by first use in training, with one number for all others,
@@ -116,93 +182,74 @@ class BackoffAutomaton:
         failure = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
         return counts / np.maximum(total + kinds, 1) + failure * shorter
 
-    def score(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each text."""
-        total = np.zeros(len(starts) - 1)
+    def spell(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of each word, with the space after it, and of each end mark."""
+        steps = np.zeros(len(stream))
         for lo in range(0, len(stream), _CHUNK):
-            hi = min(lo + _CHUNK, len(stream))
-            codes = _contexts(stream, starts, lo, hi)
+            codes = _contexts(stream, starts, lo, min(lo + _CHUNK, len(stream)))
             state = self.number[codes >> 16] * self.size + self.number[codes >> 8 & 255]
-            steps = self.arcs[state * self.size + self.number[codes & 255]]
-            text = np.searchsorted(starts, np.arange(lo, hi), "right") - 1 if len(starts) > 2 else np.zeros(hi - lo, np.int64)
-            total += np.bincount(text, steps, len(total))
-        return total
-
-
-def _score(automaton: BackoffAutomaton, frequent: np.ndarray, counts: np.ndarray):
-    """Arrow function: row, doc_id, text to scores, sums over the frequent words, and the other words with their counts."""
-    logs = np.log10(counts + SMOOTHING)
-
-    def run(batches):
-        for batch in small_batches(batches, 2):
-            joined, at = joined_bytes(batch.column(2))
-            starts, words = hash_words(joined)
-            ends = np.searchsorted(starts, at)
-            text = np.repeat(np.arange(len(batch)), np.diff(ends))
-            place = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-            known = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
-            sums = np.bincount(text[known], logs[place[known]], len(batch))
-            number = np.bincount(text[known], minlength=len(batch))
-            rare, text = words[~known], text[~known]
-            bounds = np.searchsorted(text, np.arange(len(batch) + 1))
-            sets = [np.unique(rare[a:b], return_counts=True) for a, b in zip(bounds, bounds[1:])]
-            offsets = pa.array(np.cumsum([0, *(len(s) for s, _ in sets)], dtype=np.int32))
-            join = lambda k, kind: np.concatenate([np.zeros(0, kind), *(s[k] for s in sets)]).astype(kind)
-            yield pa.record_batch([
-                batch.column(0), batch.column(1), pa.array(np.diff(ends)), pa.array(number), pa.array(sums, pa.float64()),
-                pa.array(automaton.score(*byte_stream(joined, at))),
-                pa.ListArray.from_arrays(offsets, pa.array(join(0, np.uint64).view(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(join(1, np.int32)))],
-                ["row", "doc_id", "n_words", "n_frequent", "frequent_sum", "score", "words", "times"])
+            steps[lo:lo + _CHUNK] = self.arcs[state * self.size + self.number[codes & 255]]
+        gap = (stream == SPACE) | (stream == END)
+        return np.add.reduceat(steps, np.flatnonzero((stream == END) | ~gap & np.concatenate([[True], gap[:-1]])))
+
+
+def _score(automaton: SpellingAutomaton, total: int, distinct: int):
+    """Arrow function: a batch of texts and the counts of its sequences to scores."""
+    scale = math.log10(total + SMOOTHING * (distinct + 1))
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _unpack(texts.column("texts")[0])
+        joined, at = joined_bytes(rows.column(1))
+        hashes, first = _sequences(joined, at)
+        sums = np.concatenate([np.frombuffer(s.as_buffer(), np.int64) for s in answers.sort_by("part").column("sums")])
+        counts = sums[np.unique(hashes, return_inverse=True)[1]].reshape(hashes.shape)
+        token = np.ones(hashes.shape[1], bool)
+        token[first[:-1]] = False
+        token = np.flatnonzero(token)
+        chance = automaton.spell(*byte_stream(joined, at)) * math.log(10)
+        with np.errstate(divide="ignore"):
+            for k in range(ORDER):
+                context = counts[k - 1][token - 1] if k else total
+                chance = np.logaddexp(np.log(counts[k][token]), math.log(FAILURE) + chance) - np.log(context + FAILURE)
+        begin, seen = first[:-1] - np.arange(len(rows)), counts[0][token]
+        n_tokens = np.diff(first) - 1
+        each = lambda x: np.add.reduceat(x, begin)
+        return pa.table({
+            "doc_id": rows.column(0), "n_tokens": n_tokens, "n_known": each((seen > 0).astype(np.int64)),
+            "train_tokens": np.full(len(rows), total), "base_score": each(np.log10(seen + SMOOTHING)) - n_tokens * scale,
+            "score": each(chance) / math.log(10)}).filter(rows.column(2))
     return run
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probabilities of each of ``docs`` (doc_id, text) learned from ``training`` (text).
+    """Log10 probabilities of each of ``docs`` (doc_id, text) learned from ``training`` (text), as ``score_rows`` returns them."""
+    yes, no = F.lit(True), F.lit(False)
+    return score_rows(docs.select("doc_id", "text", yes.alias("scored"), no.alias("learned")).unionAll(
+        training.select(F.lit(None).cast("bigint"), "text", no, yes)))
+
+
+def score_rows(rows: DataFrame) -> DataFrame:
+    """Log10 probabilities of the ``scored`` ones of ``rows`` (doc_id, text, scored, learned) by the ``learned`` ones.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``, one
-    row for each row: words and one end mark, those of them seen in training,
-    all training tokens, the text's probability by smoothed word frequencies and
-    by the automaton. Words are split at ASCII white space and compared with A-Z
-    in lower case. A null text counts as empty and has only its end mark.
-    Repeated rows are scored and learned as often as they stand. With no
-    training text every byte has probability 1/256 and base scores rest on
-    smoothing alone.
+    row for each scored row: words and one end mark, those of them seen in
+    training, all training tokens, the text's probability by smoothed word
+    frequencies and by the backoff model. Words are split at ASCII white space
+    and compared with A-Z in lower case. A null text counts as empty and has only
+    its end mark. Repeated rows are scored and learned as often as they stand.
+    With no training text every byte has probability 1/256 and base scores rest
+    on smoothing alone. A single text must fit into a task's memory some 30 times.
     """
-    counted = materialize(training.select("text").mapInArrow(_count, "kind int, code bigint, n bigint")
-                          .groupBy("kind", "code").agg(F.sum("n").alias("n")), "model-counts")
-    words = counted.where("kind = 1").select(F.col("code").alias("word"), "n")
-    trigrams = counted.where("kind = 0").select("code", "n").toPandas()
-    texts = training.count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, distinct = total + texts, distinct + (texts > 0)
-
-    # The smallest count above which no more than the allowed number of words remains.
-    levels = words.groupBy(F.least("n", F.lit(FREQUENT_WORDS)).alias("n")).agg(F.count("*").alias("words")).orderBy(F.desc("n"))
-    room, least = FREQUENT_WORDS, None
-    for level in levels.toLocalIterator():
-        room -= level.words
-        if room < 0:
-            break
-        least = level.n
-    frequent = words.where(F.col("n") >= least).toPandas() if least else words.limit(0).toPandas()
-    table = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(table)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    automaton = BackoffAutomaton(trigrams["code"].to_numpy(np.int64), trigrams["n"].to_numpy(np.float64))
-    scored = materialize(rows.mapInArrow(
-        _score(automaton, table[order], frequent["n"].to_numpy(np.float64)[order]),
-        "row bigint, doc_id bigint, n_words bigint, n_frequent bigint, frequent_sum double, score double, words array<bigint>, times array<int>"),
-        "text-scores")
-    others = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times")
-    joined = others.join(words.withColumnRenamed("word", "words"), "words").groupBy("row").agg(
-        F.sum("times").alias("n_joined"), F.sum(F.col("times") * F.log10(F.col("n") + SMOOTHING)).alias("joined_sum"))
-    end = float(np.log10(texts + SMOOTHING))
-    known = F.col("n_frequent") + F.coalesce("n_joined", F.lit(0))
-    logs = F.col("frequent_sum") + F.coalesce("joined_sum", F.lit(0.0)) + (F.col("n_words") - known) * float(np.log10(SMOOTHING)) + end
-    n_tokens = F.col("n_words") + 1
-    scale = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return scored.drop("words", "times").join(joined, "row", "left").select(
-        "doc_id", n_tokens.alias("n_tokens"), (known + int(texts > 0)).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (logs - n_tokens * scale).alias("base_score"), "score")
+    packed = materialize(rows.select(F.col("doc_id").cast("bigint"), "text", "scored", "learned").mapInArrow(
+        _pack, "batch bigint, size bigint, texts binary"), "packed-texts")
+    trigrams = packed.select("texts").mapInArrow(_count_bytes, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    size = packed.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    asked = packed.select("batch", "texts").mapInArrow(
+        _ask(max(10, (size >> 23).bit_length())), "batch bigint, part bigint, hashes binary, counts binary")
+    answers = materialize(asked.groupBy("part").applyInArrow(
+        _add_up, "batch bigint, part bigint, sums binary, kinds bigint, tokens bigint"), "sequence-counts")
+    distinct, total = answers.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    automaton = SpellingAutomaton(trigrams["code"].to_numpy(np.int64), trigrams["n"].to_numpy(np.float64))
+    return packed.select("batch", "texts").groupBy("batch").cogroup(answers.select("batch", "part", "sums").groupBy("batch")).applyInArrow(
+        _score(automaton, total, distinct),
+        "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -148,6 +148,14 @@ def test_a_likelier_text_scores_higher(spark):
     assert score[2] < score[1] < score[3] < 0
 
 
+def test_word_order_counts(spark):
+    # All words begin and end alike, so only whole words tell the orders apart.
+    training = spark.createDataFrame([("abba acca adda aeea",), ("acca abba aeea adda",)] * 3, "text string")
+    rows = spark.createDataFrame([(1, "abba acca adda aeea"), (2, "aeea acca adda abba"), (3, "abba acca aeea adda")], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in score_texts(rows, training).collect()}
+    assert score[1] > score[3] + 0.1 > score[2] + 0.2
+
+
 def test_leaks_with_changed_words_are_found(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
     words = item.split()
