@@ -49,41 +49,33 @@ def connected_components(groups: DataFrame, links: DataFrame, task_links: int =
 
     A component is named by its smallest entry; to begin with, every entry is
     its own. Each task first replaces the links it reads, ``task_links`` at a
-    time, by links to the smallest entry they lead to. If one such portion held
-    all links, these are the components. Otherwise label rounds join what
-    different portions found.
+    time, by links to the smallest entry they lead to. Label rounds then join
+    what different tasks found.
     """
     links = links.union(groups.where("entry <> component").select("entry", "component"))
-    portions = -(-links.count() // task_links)
-    if not portions:
-        return groups
-    stars = materialize(links.coalesce(portions).mapInArrow(_shorten(task_links), "entry bigint, component bigint"), "link-stars")
-    if portions > 1:
-        return _spread_labels(groups, stars)
-    return materialize(groups.select("entry").join(stars, "entry", "left").select(
+    stars = materialize(links.mapInArrow(_shorten(task_links), "entry bigint, component bigint"), "link-stars")
+    labels = _spread_labels(stars)
+    return materialize(groups.select("entry").join(labels, "entry", "left").select(
         "entry", F.coalesce("component", "entry").alias("component")), "component-labels")
 
 
-def _spread_labels(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Components by label rounds, each written to the shared checkpoint folder.
+def _spread_labels(stars: DataFrame) -> DataFrame:
+    """The smallest entry that each entry of ``stars`` (entry, component) reaches, found by joins.
 
-    Each round offers every entry the smallest label among its neighbours, hands
-    the offer on to the entry that names its group, and then follows each label
-    one step further, so whole groups move at once and few rounds are needed.
+    Each round gives every entry the smallest of its components and links its
+    other components to that one. Then each component is replaced by its own, so
+    chains halve. The rounds end when every entry has one component that has
+    none itself.
     """
-    both = links.union(links.select("component", "entry")).toDF("entry", "neighbour")
-    labels = groups.select("entry", "component")
     while True:
-        near = (both.join(labels.toDF("neighbour", "offered"), "neighbour")
-                .groupBy("entry").agg(F.min("offered").alias("offered")))
-        offers = (labels.join(near, "entry").where("offered < component")
-                  .select(F.explode(F.array("entry", "component")).alias("entry"), "offered")
-                  .groupBy("entry").agg(F.min("offered").alias("offered")))
-        lowered = labels.join(offers, "entry", "left").select(
-            "entry", F.col("component").alias("before"), F.least("component", "offered").alias("component"))
-        onward = labels.toDF("component", "further")
-        after = materialize(lowered.join(onward, "component", "left").select(
-            "entry", "before", F.least("component", "further").alias("component")), "component-labels")
-        labels = after.select("entry", "component")
-        if after.where("before <> component").isEmpty():
-            return labels
+        least = stars.groupBy("entry").agg(F.min("component").alias("least"))
+        other = F.col("component") != F.col("least")
+        moved = stars.join(least, "entry").select(
+            F.when(other, F.col("component")).otherwise(F.col("entry")).alias("entry"), "least", other.alias("open"))
+        further = least.toDF("least", "further")
+        after = materialize(moved.join(further, "least", "left").groupBy(
+            "entry", F.coalesce("further", "least").alias("component")).agg(
+            F.max(F.col("open") | F.col("further").isNotNull()).alias("open")), "component-rounds")
+        stars = after.select("entry", "component")
+        if after.where("open").isEmpty():
+            return stars

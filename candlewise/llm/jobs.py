@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from candlewise.llm import chat
 from candlewise.llm.byte_bpe import round_trip_digests
 from candlewise.llm.decontaminate import find_leaks
+from candlewise.llm.fingerprints import similar_fingerprints
 from candlewise.llm.language_id import identify_language
 from candlewise.llm.language_model import score_rows
 from candlewise.llm.licenses import find_licenses
 from candlewise.llm.near_duplicates import near_duplicates
 from candlewise.llm.secret_scan import KINDS, find_secrets
+from candlewise.llm.source_audit import audit_sources
 from candlewise.llm.token_counts import count_tokens
 from candlewise.llm.top_k import top_k
 from candlewise.sources.tables import read_table
@@ -121,3 +123,13 @@ def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of each document, by pairs of words."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and its group of documents with similar ones."""
+    return similar_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def source_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ from one another, and by which terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
