@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewise.llm.arrow_text import mix, shingles, small_batches, text_words
+from candlewise.llm.bit_filter import is_marked, place, read_filter
 from candlewise.llm.components import connected_components
 from candlewise.sources.workspace import materialize
 
@@ -46,8 +47,6 @@ MATCHES = 20
 LEADER_ROUNDS = 3
 #: Entries on either side of a block that is compared by full sets.
 BLOCK = 1024
-#: Bits of the filter that spares most texts a second reading, whatever their number.
-FILTER_BITS = 1 << 27
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -93,8 +92,7 @@ def _shingle_sets(size: int, wanted: np.ndarray):
     """Arrow function: doc_id, text, place to the full shingle sets of the documents whose place is ``wanted``."""
     def run(batches):
         for batch in small_batches(batches, 1):
-            place = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array(wanted[place >> 3] >> (place & 7) & 1, pa.uint8()).cast(pa.bool_()))
+            batch = batch.filter(pa.array(is_marked(wanted, batch.column(2).to_numpy())))
             words, at = text_words(batch.column(1))
             sets = [np.unique(shingles(words[a:b], size)).view(np.int64) for a, b in zip(at, at[1:])]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
@@ -105,14 +103,9 @@ def _shingle_sets(size: int, wanted: np.ndarray):
 
 def _read_sets(texts: DataFrame, entries: DataFrame, size: int) -> DataFrame:
     """Full shingle sets of ``entries``. A filter of fixed size keeps nearly all other texts from being moved."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    maps = (entries.select(F.pmod(F.xxhash64("entry"), F.lit(FILTER_BITS)).alias("p"))
-            .groupBy(F.expr("p div 32768").alias("part")).agg(F.bitmap_construct_agg(F.col("p") % 32768).alias("bits")).collect())
-    wanted = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for part, bits in maps:
-        wanted[part] = np.frombuffer(bits, np.uint8)
-    read = texts.where("doc_id is not null").select("doc_id", "text", place).mapInArrow(
-        _shingle_sets(size, wanted.ravel()), "entry bigint, shingles array<bigint>")
+    wanted = read_filter(entries.select(place("entry").alias("place")))
+    read = texts.where("doc_id is not null").select("doc_id", "text", place("doc_id")).mapInArrow(
+        _shingle_sets(size, wanted), "entry bigint, shingles array<bigint>")
     return materialize(read.join(entries, "entry", "left_semi").dropDuplicates(["entry"]), "shingle-sets")
 
 

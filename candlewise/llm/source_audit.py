@@ -2,7 +2,7 @@
 
 Texts are often copied, within a source and between sources. Each distinct text of a
 language is read once, with the number of its copies in each source, and its terms
-count that many times.
+count that many times. Only texts that may have copies are moved to be grouped.
 
 A group is a source within a language. Its share of a term is a smoothed whole
 number out of ``SCALE``, so all arithmetic is exact. Most terms occur in few
@@ -15,27 +15,42 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewise.llm.arrow_text import small_batches
+from candlewise.llm.bit_filter import is_marked, place, read_filter
+from candlewise.llm.sorted_groups import portions, spread
 from candlewise.sources.workspace import materialize
 
 TERM = re.compile(r"[^\x00-\x60\x7B-\x7F]+")
 #: A term is kept if so many documents of its language have it.
 LEAST_DOCUMENTS = 3
-SCALE = 1_000_000_000
+SCALE = 1000**3
 #: Terms listed for each group.
 LISTED = 200
 #: Different terms of groups that a task adds up before it hands them on.
-HELD_TERMS = 1 << 18
+HELD_TERMS = 1 << 19
+#: Pairs of groups with a common term that are in work at once.
+HELD_PAIRS = 1 << 20
 _GROUP = ["lang", "source"]
 
 
-def _count_terms(batches):
-    """Arrow function: text, lang, copies (source, n) to lang, source, term, documents, n."""
+def _repeated(marks: np.ndarray):
+    """Arrow function: text, lang, source, place to the rows whose place is marked, without it."""
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(marks, batch.column(3).to_numpy()))).select(["text", *_GROUP])
+    return run
+
+
+def _count_terms(texts: Iterable[tuple[str, str, list[dict]]]) -> Iterator[pa.RecordBatch]:
+    """lang, source, term, documents, n of texts with language and copies (source, n)."""
     held, size = defaultdict(lambda: (Counter(), Counter())), 0
 
     def handed_on():
@@ -44,35 +59,85 @@ def _count_terms(batches):
                                    pa.array(counts.keys(), pa.string()), pa.array((documents[t] for t in counts), pa.int64()),
                                    pa.array(counts.values(), pa.int64())], [*_GROUP, "term", "documents", "n"])
 
-    for batch in small_batches(batches, 0):
-        for text, lang, copies in zip(*(c.to_pylist() for c in batch.columns)):
-            terms = Counter(TERM.findall(text.encode().lower().decode()))
-            for copy in copies:
-                documents, counts = held[lang, copy["source"]]
-                size -= len(counts)
-                for term, n in terms.items():
-                    documents[term] += copy["n"]
-                    counts[term] += copy["n"] * n
-                size += len(counts)
-                if size > HELD_TERMS:
-                    yield from handed_on()
-                    held.clear()
-                    size = 0
+    for text, lang, copies in texts:
+        terms = Counter(TERM.findall(text.encode().lower().decode()))
+        for copy in copies:
+            documents, counts = held[lang, copy["source"]]
+            size -= len(counts)
+            for term, n in terms.items():
+                documents[term] += copy["n"]
+                counts[term] += copy["n"] * n
+            size += len(counts)
+            if size > HELD_TERMS:
+                yield from handed_on()
+                held.clear()
+                size = 0
     yield from handed_on()
 
 
+def _count_grouped(batches):
+    """Arrow function: text, lang, copies to counts."""
+    return _count_terms(row for batch in small_batches(batches, 0) for row in zip(*(c.to_pylist() for c in batch.columns)))
+
+
+def _count_single(marks: np.ndarray):
+    """Arrow function: text, lang, source, place to counts of the rows whose place isn't marked."""
+    def rows(batches):
+        for batch in small_batches(batches, 0):
+            batch = batch.filter(pa.array(~is_marked(marks, batch.column(3).to_numpy())))
+            for text, lang, source in zip(*(c.to_pylist() for c in batch.columns[:3])):
+                yield text, lang, [{"source": source, "n": 1}]
+    return lambda batches: _count_terms(rows(batches))
+
+
 def _share(n: Column) -> Column:
-    """A term's share in a group or language with ``total`` occurrences of ``kinds`` terms."""
-    wide = lambda c: c.cast("decimal(28,0)")
-    # The product can exceed 64 bits.
-    whole = F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * wide(n + 1), wide(F.greatest(F.col("total") + F.col("kinds"), F.lit(1))))
-    return whole + 1
+    """A term's share in a group or language with ``total`` occurrences of ``kinds`` terms.
+
+    The share times ``SCALE`` can exceed 64 bits before it is divided, so its digits are found by
+    long division, three at a time.
+    """
+    whole = F.greatest(F.col("total") + F.col("kinds"), F.lit(1))
+    share, rest = F.lit(0), n + 1
+    for _ in range(3):
+        share = share * 1000 + F.call_function("div", rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return share + 1
 
 
 def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
+def _common_terms(batches):
+    """Arrow function: lang, holders (source, p, rest) of terms to lang, source, item, value, added up for each pair.
+
+    The values are what the terms' distances add to those of either group against the other at rest.
+    """
+    distance = lambda p, q: (p - q) ** 2 // q
+    for batch in batches:
+        lists = batch.column(1)
+        size, of_list = pc.list_value_length(lists).to_numpy().astype(np.int64), lists.flatten()
+        p, rest = (of_list.field(c).to_numpy() for c in ("p", "rest"))
+        lang = batch.column(0).dictionary_encode()
+        source = of_list.field("source").dictionary_encode()
+        owner = np.repeat(np.arange(len(size)), size)
+        group = lang.indices.to_numpy().astype(np.int64)[owner] * len(source.dictionary) + source.indices.to_numpy()
+        names, group = np.unique(group, return_inverse=True)
+        start = np.cumsum(size) - size
+        for lo, hi in portions(size[owner], HELD_PAIRS):
+            a, b = spread(start[owner[lo:hi]], size[owner[lo:hi]])
+            a += lo
+            a, b = a[a != b], b[a != b]
+            value = distance(p[a], p[b]) - distance(p[a], rest[b]) - distance(rest[a], p[b]) + distance(rest[a], rest[b])
+            pairs, at = np.unique(group[a] * len(names) + group[b], return_inverse=True)
+            total = np.zeros(len(pairs), np.int64)
+            np.add.at(total, at, value)
+            one, other = names[pairs // len(names)], names[pairs % len(names)]
+            named = lambda x: source.dictionary.take(pa.array(x % len(source.dictionary)))
+            yield pa.record_batch([lang.dictionary.take(pa.array(one // len(source.dictionary))), named(one), named(other), pa.array(total)],
+                                  [*_GROUP, "item", "value"])
+
+
 def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """Sum of the distances of all terms for each two groups of a language: ``lang, source, item, value``."""
     other = groups.select("lang", F.col("source").alias("item"), F.col("rest").alias("q0"))
@@ -89,10 +154,8 @@ def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     first = sums(one, F.col("terms") * _distance(F.col("p"), F.col("q0")))
     second = swapped(sums(one, F.col("terms") * _distance(F.col("q0"), F.col("p"))))
     # Terms of both groups, in place of what the sums above hold for them.
-    theirs = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("rest").alias("q0"))
-    p, p0, q, q0 = (F.col(c) for c in ("p", "rest", "q", "q0"))
-    both = sums(apart(shares.join(theirs, ["lang", "term"])),
-                _distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0))
+    holders = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "rest")).alias("holders")).where(F.size("holders") > 1)
+    both = holders.select("lang", "holders").mapInArrow(_common_terms, "lang string, source string, item string, value bigint")
     return sums(idle.unionByName(first).unionByName(second).unionByName(both), "value")
 
 
@@ -109,10 +172,14 @@ def audit_sources(docs: DataFrame, listed: int = LISTED) -> DataFrame:
     table gives no rows. Repeated rows count each time. Other columns are ignored.
     """
     clean = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    copies = clean.groupBy("lang", "text", "source").agg(F.count("*").alias("n"))
+    placed = clean.select("text", *_GROUP, place("lang", "text").alias("place"))
+    marks = read_filter(placed.groupBy("place").agg(F.count("*").alias("rows")).where(F.col("rows") > 1))
+    copies = placed.mapInArrow(_repeated(marks), "text string, lang string, source string").groupBy("lang", "text", "source").agg(
+        F.count("*").alias("n"))
     texts = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    counts = materialize(texts.select("text", "lang", "copies").mapInArrow(
-        _count_terms, "lang string, source string, term string, documents bigint, n bigint").groupBy(*_GROUP, "term").agg(
+    kinds = "lang string, source string, term string, documents bigint, n bigint"
+    found = texts.select("text", "lang", "copies").mapInArrow(_count_grouped, kinds).unionAll(placed.mapInArrow(_count_single(marks), kinds))
+    counts = materialize(found.groupBy(*_GROUP, "term").agg(
         F.sum("documents").alias("documents"), F.sum("n").alias("n")), "source-terms")
     kept = materialize(counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("in_lang")).where(
         F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "kept-terms")

@@ -36,11 +36,11 @@ FORM_RATIO = 10
 #: Letter groups by frequency; all other letters are one more group.
 LETTERS = ["e", "a", "i", "n", "t", "r", "o", "s", "h", "ld", "ucm"]
 #: Different words that a task counts before it hands them on.
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 17
 #: Words of one trie.
 TRIE_WORDS = 1 << 16
 #: Searches in work at once, times the words that each can meet.
-VISITS = 1 << 22
+VISITS = 1 << 21
 
 _GROUP = np.full(256, len(LETTERS))
 for _place, _letters in enumerate(LETTERS):
