@@ -133,10 +133,11 @@ def decode_value(c: str | Column = "value") -> Column:
 def parse_json(c: str | Column, schema) -> Column:
     """Permissive JSON parse: a bad field is null, text that isn't one JSON object gives null.
 
-    The parser stops after the first value, so the text is read as the only
-    entry of an array, where anything before or after the object is an error.
+    The parser stops after the first value, so the text is read as the first of
+    two entries of an array. Anything before or after the object is an error there.
     """
-    return only_entry(F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), ArrayType(schema), STRICT_JSON))
+    entries = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",{}]")), ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(entries) == 2, F.get(entries, 0))
 
 
 def only_entry(entries: Column) -> Column:

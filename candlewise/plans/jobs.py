@@ -17,8 +17,14 @@ from candlewise.operators import candles as C
 from candlewise.operators import comments as M
 from candlewise.operators import features as FE
 from candlewise.operators import forecast as FC
-from candlewise.operators.sentiment import score_comments
-from candlewise.params import DEFAULT_AS_OF_MS, HOURS
+from candlewise.operators.gaps import repair_gaps
+from candlewise.operators.lead_lag import lead_lag
+from candlewise.operators.lexicon_words import suggest_words
+from candlewise.operators.quarantine import faulty_messages
+from candlewise.operators.rollup import rollups
+from candlewise.operators.sentiment import score_comments, with_polarity
+from candlewise.operators.sentiment_gain import sentiment_gain
+from candlewise.params import DEFAULT_AS_OF_MS, HOURS, MINUTE_MS
 from candlewise.plans import series as S
 from candlewise.plans import stores as ST
 from candlewise.plans.dashboard import dashboard
@@ -308,3 +314,73 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str, as_of_ms: int = DE
     """Rolling-origin backtest: errors per symbol and cut against the naive last-close forecast."""
     scaled, stats = _scaled(spark, data_dir, as_of_ms, hours)
     return FC.backtest_errors(FE.training_windows_with_pos(scaled), stats)
+
+
+# ---- repair and analysis ---------------------------------------------------------
+
+def repair_candle_gaps_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS, hours: float = HOURS,
+                           target: str | None = None) -> DataFrame:
+    """Writes a store of recent candles without missing minutes, which the modelling jobs can read, and returns it."""
+    target = target or work_dir(spark, "repaired_candles")
+    repaired = repair_gaps(read_table(spark, data_dir, "candle_store"), read_table(spark, data_dir, "trades"), as_of_ms, hours)
+    closed = repaired.withColumn("close_time", F.col("open_time") + (MINUTE_MS - 1))
+    ST.write_store(closed, target, ST.candle_event_date(), mode="errorifexists", within=ST.CANDLE_ORDER)
+    return spark.read.parquet(target).select(repaired.columns)
+
+
+def quarantine_messages_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the topic messages that ingest can't store completely to a table of their own and returns it."""
+    target = target or work_dir(spark, "quarantine")
+    faulty = faulty_messages(read_table(spark, data_dir, "topic_messages"))
+    faulty.write.partitionBy("topic").parquet(target)
+    return spark.read.parquet(target).select(faulty.columns)
+
+
+def sentiment_lead_lag_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS, hours: float = HOURS) -> DataFrame:
+    """Correlation of each symbol's sentiment with its returns up to an hour before and after."""
+    return lead_lag(materialize(model_series_job(spark, data_dir, as_of_ms, hours), "model_series"))
+
+
+def sentiment_forecast_gain_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS, hours: float = HOURS) -> DataFrame:
+    """Whether past sentiment helps to predict each symbol's next price."""
+    return sentiment_gain(materialize(training_windows_job(spark, data_dir, as_of_ms, hours), "training_windows"))
+
+
+def rollup_price_sentiment_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Writes candles with sentiment per 5 minutes, hour and day, one table each, and returns them together."""
+    run_dir = run_dir or work_dir(spark, "rollup")
+    candles, comments, lexicon = _inputs(spark, data_dir)
+    mentioned = M.filter_keywords(comments.where("created_utc is not null")).select("created_utc", "submission_title", "body")
+    out = None
+    for width, table in rollups(C.dedup_snapshots(candles), with_polarity(mentioned, lexicon), materialize).items():
+        table.write.parquet(f"{run_dir}/width_{width}")
+        written = spark.read.parquet(f"{run_dir}/width_{width}")
+        out = written if out is None else out.unionByName(written)
+    return out
+
+
+def suggest_lexicon_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the lexicon lacks, with the mean polarity of the comments that use them."""
+    return suggest_words(read_table(spark, data_dir, "comment_store"), read_table(spark, data_dir, "lexicon"))
+
+
+def export_dashboard_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS, hours: float = HOURS,
+                         model: FC.LinearWindowModel | DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """Writes all four chart series of every symbol as JSON records and returns what was written.
+
+    ``model`` is one linear model for all symbols or a table of each symbol's own. Without any
+    candle or any mentioning comment in range there are no records.
+    """
+    target = target or work_dir(spark, "dashboard_export")
+    candles, comments, lexicon = _inputs(spark, data_dir)
+    series = materialize(S.model_series(candles, comments, lexicon, as_of_ms, hours), "model_series")
+    if M.mention_comments(comments, as_of_ms, hours).isEmpty():
+        series = series.limit(0)
+    stats = FE.scaler_stats(series)
+    scaled, model = FE.scale_series(series, stats), model or FC.LinearWindowModel()
+    fitted = FC.predict_prices(FE.training_windows(scaled), model, stats).select(
+        "symbol", F.lit("fitted").alias("series"), "x", F.col("fitted").alias("y"))
+    forecast = FC.recursive_forecast(_forecastable(scaled, FE.seed_window(scaled)), model, stats).select(
+        "symbol", F.lit("forecast").alias("series"), "x", "y")
+    export_records(S.chart_series(series).unionByName(fitted.unionByName(forecast), allowMissingColumns=True), target)
+    return read_records(spark, target)

@@ -324,6 +324,79 @@ SELECT topic, count(*) AS stored_rows,
 FROM topic_messages WHERE topic IN ('reddit', 'binance') GROUP BY topic
 """
 
+REPAIR_CANDLE_GAPS = f"""
+WITH usable AS (
+  SELECT symbol, open_time - open_time % 60000 AS open_time, TRY_CAST(open AS DECIMAL(24,8)) AS open, TRY_CAST(high AS DECIMAL(24,8)) AS high,
+         TRY_CAST(low AS DECIMAL(24,8)) AS low, TRY_CAST(close AS DECIMAL(24,8)) AS close, TRY_CAST(volume AS DECIMAL(38,8)) AS volume, num_trade
+  FROM candle_store WHERE open_time > {LO_MS} AND open_time < {AS_OF_MS}),
+stored AS (
+  SELECT * FROM usable WHERE symbol IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY num_trade DESC NULLS LAST, volume DESC NULLS LAST, close DESC,
+                             open DESC, high DESC, low DESC) = 1),
+minutes AS (SELECT symbol, unnest(range(min(open_time), max(open_time) + 1, 60000)) AS open_time FROM stored GROUP BY symbol),
+found AS (
+  SELECT m.symbol, m.open_time, coalesce(s.open, t.open) AS open, coalesce(s.high, t.high) AS high, coalesce(s.low, t.low) AS low,
+         coalesce(s.close, t.close) AS close, CASE WHEN s.symbol IS NOT NULL THEN s.volume ELSE t.volume END AS volume,
+         CASE WHEN s.symbol IS NOT NULL THEN s.num_trade ELSE t.num_trade END AS num_trade,
+         CASE WHEN s.symbol IS NOT NULL THEN 'stored' WHEN t.symbol IS NOT NULL THEN 'trades' ELSE 'carried' END AS source
+  FROM minutes m LEFT JOIN stored s USING (symbol, open_time) LEFT JOIN ({BUILD_CANDLES}) t USING (symbol, open_time)),
+filled AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY open_time) AS carried FROM found)
+SELECT symbol, open_time, coalesce(open, carried) AS open, coalesce(high, carried) AS high, coalesce(low, carried) AS low,
+       coalesce(close, carried) AS close, CASE WHEN source = 'carried' THEN 0 ELSE volume END AS volume,
+       CASE WHEN source = 'carried' THEN 0 ELSE num_trade END AS num_trade, source
+FROM filled
+"""
+
+SENTIMENT_LEAD_LAG = f"""
+WITH series AS ({MODEL_SERIES}),
+returns AS (SELECT a.symbol, a.x, ln(a.c / b.c) AS value FROM series a JOIN series b ON b.symbol = a.symbol AND b.x = a.x - 60000
+            WHERE a.c > 0 AND b.c > 0),
+lags AS (SELECT symbol, unnest(range(-60, 61)) AS lag FROM (SELECT DISTINCT symbol FROM series) s),
+pairs AS (SELECT l.symbol, l.lag, s.sentiment, r.value FROM lags l JOIN series s ON s.symbol = l.symbol AND s.mention_count > 0
+          JOIN returns r ON r.symbol = l.symbol AND r.x = s.x + l.lag * 60000),
+sums AS (SELECT symbol, lag, count(*) AS pairs, CASE WHEN count(*) >= 3 AND max(sentiment) - min(sentiment) >= 1e-12
+                AND max(value) - min(value) >= 1e-12 THEN corr(sentiment, value) END AS correlation FROM pairs GROUP BY symbol, lag)
+SELECT symbol, CAST(lag AS INTEGER) AS lag, coalesce(pairs, 0) AS pairs, correlation FROM lags LEFT JOIN sums USING (symbol, lag)
+"""
+
+_SCORED_MENTIONS = f"""
+WITH m AS (SELECT created_utc, concat_ws(' ', submission_title, body) AS text FROM ({ALL_MENTIONS}) q)
+SELECT m.created_utc, s.polarity FROM m JOIN {_text_scores("SELECT text FROM m")} s ON s.text = m.text
+"""
+
+ROLLUP_PRICE_SENTIMENT = f"""
+WITH candles AS (SELECT symbol, open_time, CAST(open AS DECIMAL(24,8)) AS o, CAST(high AS DECIMAL(24,8)) AS h, CAST(low AS DECIMAL(24,8)) AS l,
+                        CAST(close AS DECIMAL(24,8)) AS c, CAST(volume AS DECIMAL(24,8)) AS v, num_trade FROM ({DEDUP_CANDLE_SNAPSHOTS}) d),
+widths AS (SELECT unnest([300000, 3600000, 86400000]) AS width_ms),
+scored AS ({_SCORED_MENTIONS}),
+mood AS (SELECT width_ms, CAST(floor(created_utc * 1000 / width_ms) * width_ms AS BIGINT) AS bucket, avg(polarity) AS sentiment, count(*) AS mention_count
+         FROM scored, widths GROUP BY 1, 2),
+bars AS (SELECT symbol, width_ms, open_time - open_time % width_ms AS bucket, count(*) AS candles,
+                arg_min(o, open_time) FILTER (o IS NOT NULL) AS o, max(h) AS h, min(l) AS l, arg_max(c, open_time) FILTER (c IS NOT NULL) AS c,
+                sum(v) AS volume, sum(num_trade) AS num_trade FROM candles, widths GROUP BY 1, 2, 3)
+SELECT symbol, width_ms, bucket, candles, o, h, l, c, volume, CAST(num_trade AS BIGINT) AS num_trade, coalesce(sentiment, 0.0) AS sentiment,
+       coalesce(mention_count, 0) AS mention_count
+FROM bars LEFT JOIN mood USING (width_ms, bucket)
+"""
+
+SUGGEST_LEXICON_WORDS = f"""
+WITH scored AS (SELECT DISTINCT c.id, concat_ws(' ', c.submission_title, c.body) AS text, p.polarity
+                FROM comment_store c JOIN ({SCORE_COMMENTS}) p ON p.id = c.id),
+words AS (SELECT DISTINCT id, polarity, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM scored)
+SELECT word, count(*) AS comments, avg(polarity) AS weight FROM words
+WHERE id IN (SELECT id FROM words WHERE word IN (SELECT word FROM lexicon WHERE kind = 'term')) AND word NOT IN (SELECT word FROM lexicon)
+GROUP BY word
+"""
+
+EXPORT_DASHBOARD = f"""
+WITH series AS ({MODEL_SERIES}), windows AS ({TRAINING_WINDOWS}),
+stats AS (SELECT symbol, min(c) AS lo, CASE WHEN max(c) = min(c) THEN 1.0 ELSE max(c) - min(c) END AS width FROM series GROUP BY symbol)
+SELECT symbol, 'candles' AS series, x, CAST(NULL AS DOUBLE) AS y, o, h, l, c, volume FROM series
+UNION ALL SELECT symbol, 'sentiment', x, sentiment, NULL, NULL, NULL, NULL, NULL FROM series
+UNION ALL SELECT w.symbol, 'fitted', w.x, {_FIXED_PRED} * width + lo, NULL, NULL, NULL, NULL, NULL FROM windows w JOIN stats USING (symbol)
+UNION ALL SELECT symbol, 'forecast', x, y, NULL, NULL, NULL, NULL, NULL FROM ({FORECAST_WITH_SAVED_MODEL}) f
+"""
+
 QUERIES = {
     "recent_candles": RECENT_CANDLES,
     "mention_comments": MENTION_COMMENTS,
@@ -357,4 +430,9 @@ QUERIES = {
     "backfill_candle_store": BACKFILL_CANDLE_STORE,
     "upsert_candle_store": UPSERT_CANDLE_STORE,
     "run_ingest": RUN_INGEST,
+    "repair_candle_gaps": REPAIR_CANDLE_GAPS,
+    "sentiment_lead_lag": SENTIMENT_LEAD_LAG,
+    "rollup_price_sentiment": ROLLUP_PRICE_SENTIMENT,
+    "suggest_lexicon_words": SUGGEST_LEXICON_WORDS,
+    "export_dashboard": EXPORT_DASHBOARD,
 }

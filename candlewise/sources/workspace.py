@@ -45,3 +45,20 @@ def materialize(df, name: str):
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes a folder, unless it is there, so that it can be read before anything is written to it."""
+    files, folder = _folder(spark, path)
+    files.mkdirs(folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller itself has written in this run."""
+    files, folder = _folder(spark, path)
+    files.delete(folder, True)
