@@ -36,6 +36,8 @@ SCALE = 1000**3
 LISTED = 200
 #: Different terms of groups that a task adds up before it hands them on.
 HELD_TERMS = 1 << 19
+#: Groups that are sent to every task, some megabytes.
+SENT_GROUPS = 100_000
 #: Pairs of groups with a common term that are in work at once.
 HELD_PAIRS = 1 << 20
 _GROUP = ["lang", "source"]
@@ -90,13 +92,13 @@ def _count_single(marks: np.ndarray):
     return lambda batches: _count_terms(rows(batches))
 
 
-def _share(n: Column) -> Column:
+def _share(n: Column, total: str = "total") -> Column:
     """A term's share in a group or language with ``total`` occurrences of ``kinds`` terms.
 
     The share times ``SCALE`` can exceed 64 bits before it is divided, so its digits are found by
     long division, three at a time.
     """
-    whole = F.greatest(F.col("total") + F.col("kinds"), F.lit(1))
+    whole = F.greatest(F.col(total) + F.col("kinds"), F.lit(1))
     share, rest = F.lit(0), n + 1
     for _ in range(3):
         share = share * 1000 + F.call_function("div", rest * 1000, whole)
@@ -185,15 +187,18 @@ def audit_sources(docs: DataFrame, listed: int = LISTED) -> DataFrame:
         F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "kept-terms")
     used = counts.drop("documents").join(kept, ["lang", "term"])
 
-    langs = kept.groupBy("lang").agg(F.count("*").alias("kinds"), F.sum("in_lang").alias("total"))
+    langs = kept.groupBy("lang").agg(F.count("*").alias("kinds"), F.sum("in_lang").alias("lang_total"))
     sizes = used.groupBy(*_GROUP).agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
     none = F.lit(0).cast("bigint")
-    groups = materialize(clean.select(*_GROUP).distinct().join(langs.drop("total"), "lang", "left").join(sizes, _GROUP, "left").select(
-        *_GROUP, *(F.coalesce(c, none).alias(c) for c in ("kinds", "terms", "total"))).withColumn("rest", _share(none)), "source-sizes")
-
-    shares = materialize(used.join(groups, _GROUP).select(*_GROUP, "term", "in_lang", _share(F.col("n")).alias("p"), "rest"), "term-shares")
-    pairs = _pair_values(shares, groups).select(*_GROUP, F.lit("pair").alias("part"), "item", "value")
-    terms = shares.join(langs, "lang").select(*_GROUP, "term", "p", _share(F.col("in_lang")).alias("q")).where("p > q").select(
+    groups = materialize(clean.select(*_GROUP).distinct().join(langs, "lang", "left").join(sizes, _GROUP, "left").select(
+        *_GROUP, *(F.coalesce(c, none).alias(c) for c in ("kinds", "terms", "total", "lang_total"))).withColumn("rest", _share(none)), "source-sizes")
+
+    # A few sources are sent to all terms. With very many, Spark joins them and splits large groups.
+    sent = F.broadcast(groups) if groups.count() <= SENT_GROUPS else groups
+    shares = materialize(used.join(sent, _GROUP).select(
+        *_GROUP, "term", _share(F.col("n")).alias("p"), _share(F.col("in_lang"), "lang_total").alias("q"), "rest"), "term-shares")
+    pairs = _pair_values(shares.drop("q"), groups).select(*_GROUP, F.lit("pair").alias("part"), "item", "value")
+    terms = shares.where("p > q").select(
         *_GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), _distance(F.col("p"), F.col("q")).alias("value"))
     rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", rank).unionByName(terms.withColumn("rank", rank).where(F.col("rank") <= listed))
