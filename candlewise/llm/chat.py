@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTS = "array<struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>>"
+ATTACHMENTS = ["image", "audio", "document"]
 START, STOP = "<|im_start|>", "<|im_end|>\n"
 #: Who speaks the text that a model learns to produce.
 SPEAKER = "assistant"
@@ -44,10 +45,20 @@ def text_part(text: Column) -> Column:
         F.lit(None).alias(c) for c in ("uri", "width", "height", "seconds", "pages")))).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """A part's text in the output."""
-    return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.coalesce(part["type"], F.lit("unknown")), F.lit("|>")))
+def _placeholder(kind: Column) -> Column:
+    """What stands for an attachment; of an unknown type only that it is there, as a type could hold a mark."""
+    return F.concat(F.lit("<|"), F.when(kind.isin(*ATTACHMENTS), kind).otherwise("unknown"), F.lit("|>"))
+
+
+def _visit(parts: Column) -> Column:
+    """All parts in the output. Texts that follow one another are escaped as one, as a mark could be split among them."""
+    def step(state: Column, part: Column) -> Column:
+        is_text = part["type"].eqNullSafe("text")
+        text = F.coalesce(part["text"], F.lit(""))
+        return F.struct(F.when(is_text, state["done"]).otherwise(F.concat(state["done"], escape(state["text"]), _placeholder(part["type"]))).alias("done"),
+                        F.when(is_text, F.concat(state["text"], text)).otherwise("").alias("text"))
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), step,
+                       lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def _expanded(part: Column) -> Column:
@@ -70,7 +81,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit(""))
     rows = turns.select("conv_id", "turn", role.alias("role"), parts.alias("parts")).select(
         "conv_id", "turn", "role", F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n")).alias("head"),
-        F.array_join(F.transform("parts", _visit), "").alias("body"),
+        _visit(F.col("parts")).alias("body"),
         F.transform(F.filter("parts", lambda p: ~p["type"].eqNullSafe("text")), lambda p: F.struct(
             p["type"].alias("type"), p["uri"].alias("uri"), _expanded(p).alias("tokens"))).alias("attachments"))
     start = F.length("head")
