@@ -195,11 +195,11 @@ def rules() -> list[Rule]:
         parts = _fixed_parts(pattern)
         # Not every name of a licence holds its keyword: the Expat License is MIT's.
         sure = keyword if any(keyword in part for part in parts) else max(parts, key=len)
-        return Rule(label, sure, f"(?<![^ ]){pattern}(?= |$)", priority)
+        return Rule(label, sure, rf"(?<![^ ]){pattern}(?= |\z)", priority)
 
     out = []
     for label, keyword, identifier, names, sentences in LICENSES:
-        out.append(Rule(label, "spdx license identifier", f"spdx license identifier {identifier}(?= |$)", 4))
+        out.append(Rule(label, "spdx license identifier", rf"spdx license identifier {identifier}(?= |\z)", 4))
         out += [rule(label, keyword, s, 3) for s in sentences]
         out += [rule(label, keyword, n, 2 if any(c.isdigit() for c in label) else 1) for n in names]
     return out

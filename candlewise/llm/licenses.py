@@ -38,7 +38,7 @@ def _phrase_starts(words: Column) -> Column:
     """Phrases in ``words`` as array<struct<start, end, label>>, counted in words."""
     def placed(phrase: str, label: str) -> Column:
         before = lambda s: _count_words(F.rtrim(F.substring(words, F.lit(1), s["start"])))
-        return F.transform(match_spans(words, F.lit(f"(?<![^ ]){phrase}(?= |$)")), lambda s: F.struct(
+        return F.transform(match_spans(words, F.lit(rf"(?<![^ ]){phrase}(?= |\z)")), lambda s: F.struct(
             before(s).alias("start"), F.lit(label).alias("label")))
     return F.concat(*(placed(p, label) for p, label in PHRASES.items()))
 
