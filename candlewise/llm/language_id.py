@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewise.sources.workspace import materialize
 from candlewise.llm.arrow_text import NOT_ALPHANUMERIC, SEGMENT, SPACE, joined_bytes, mix, small_batches
 
 DIMENSIONS = 4096
@@ -87,11 +88,15 @@ def _cluster(idf: np.ndarray, count: int):
     return run
 
 
+#: Languages whose sizes are sent to every task.
+SENT_LANGUAGES = 10_000
+
+
 def fit_centroids(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS):
     """Trigram weights and centroids learned from ``labelled`` (text, lang).
 
     Weights come from all labelled texts; centroids from at most ``sample``
-    texts of each language, chosen by a hash of the text. Rows with a null text
+    different texts of each language, chosen by a hash of the text. Rows with a null text
     or lang are left out. Returns None if nothing remains.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
@@ -103,9 +108,11 @@ def fit_centroids(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centro
     idf = np.log((1 + texts) / (1 + np.array([frequency[i] for i in range(DIMENSIONS)]))) + 0.1
 
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    # Copies have one chance together, so a text that is often repeated doesn't crowd out others.
+    sizes = materialize(rows.select("lang", F.xxhash64("text").alias("text")).distinct().groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
+    sent = F.broadcast(sizes) if sizes.count() <= SENT_LANGUAGES else sizes
     # About twice the sample passes the first test, so the exact cut sorts few rows.
-    drawn = rows.join(F.broadcast(sizes), "lang").withColumn("chance", chance).where(F.col("chance") * F.col("n") < 2 * sample)
+    drawn = rows.join(sent, "lang").withColumn("chance", chance).where(F.col("chance") * F.col("n") < 2 * sample).distinct()
     order = F.row_number().over(_by_language()).alias("place")
     chosen = drawn.select("lang", "text", order).where(F.col("place") <= sample).select("lang", "text")
     fitted = chosen.groupBy("lang").applyInArrow(

@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "token = abcdefgh12345678 TOKEN:'q' secret=token=abcdef", "𝒳😀 token=ABCdef123456 \U0001F600 0123456789abcdef0123456789abcdef",
     "AKIA" + "Q" * 15 + " AKIA" + "Q" * 16, "<|endoftext|>a<|endoftext|><|endoftext|> b", "MIT License, mit-license; the MIT license",
     "GNU General Public License version 3 or later", "日本語 テキスト と English", " \u0085 　x  \r\n\r\n y", "123 456 ...!!! ½ ²",
-    "ordinary words stand here and nothing else does",
+    "ordinary words stand here and nothing else does", "MIT license\u0085", "the apache license\u2028",
 ]
 
 
@@ -140,6 +140,16 @@ def test_text_unlike_any_language_is_rejected(spark):
     assert identify_language(strange, docs).first().rejected
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    # Nearly all rows are copies of a few English texts.
+    docs = spark.read.parquet(f"{data_dir()}/documents.parquet").where("length(text) > 300").select("text", "lang")
+    few = docs.where("lang = 'en'").orderBy("text").limit(5)
+    labelled = docs.where("lang <> 'en'").unionAll(few.crossJoin(spark.range(8000)).select("text", "lang"))
+    rows = docs.where("lang = 'en'").limit(100).select(F.monotonically_increasing_id().alias("doc_id"), "text")
+    named = identify_language(rows, labelled).groupBy("lang_pred").count().collect()
+    assert {r.lang_pred: r["count"] for r in named}.get("en", 0) >= 95, named
+
+
 def test_a_likelier_text_scores_higher(spark):
     docs = spark.read.parquet(f"{data_dir()}/documents.parquet").where("lang = 'en'")
     text = "the thing is here and the other is there"
