@@ -19,39 +19,60 @@ from candlewise.sources.tables import read_table
 from candlewise.sources.workspace import materialize
 
 
-def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """``docs`` but for those in ``doc_ids`` (doc_id). Rows with a null doc_id stay."""
-    return docs.join(doc_ids, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` written with a number for each row (row, document), and what the operators read of them.
+
+    Decisions are made for rows, so it doesn't matter whether a doc_id is null or repeated. The
+    document stays whole in a column of its own, where no other column's name can clash.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "numbered-documents")
+    return rows, rows.select(F.col("row").alias("doc_id"), *(F.col("document")[c].alias(c) for c in ("text", "lang", "source")))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but for those whose number is in ``dropped`` (doc_id)."""
+    return rows.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and those unlike any labelled language."""
-    return _without(docs, identify_language(docs, docs).where("rejected").select("doc_id"))
+    """Drops texts without letters, null and empty ones too, and those unlike any labelled language.
+
+    Repeated rows are all kept or all dropped. An empty table stays empty.
+    """
+    rows, read = _numbered(docs)
+    return _without(rows, identify_language(read, read).where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("not kept").select("doc_id"))
+    """Keeps one document of each group of near copies, and so one of repeated rows.
+
+    Texts without words, null ones too, are copies of nothing and stay.
+    """
+    rows, read = _numbered(docs)
+    return _without(rows, near_duplicates(read).where("not kept"))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the ``benchmark`` table."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"))
+    """Drops documents that hold an item of the ``benchmark`` table; null texts hold none."""
+    rows, read = _numbered(docs)
+    return _without(rows, find_leaks(read, read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces live credentials in the texts; ``n_chars`` follows."""
-    found = find_secrets(docs.select("doc_id", F.col("doc_id").alias("repository"), F.col("source").alias("owner"), "text"))
-    live = found.where(F.exists("findings", lambda f: f["verdict"] == "live")).dropDuplicates(["doc_id"])
-    text = mask_secrets(F.col("text"), F.col("findings"))
-    masked = docs.join(live, "doc_id", "left").withColumn("masked", text)
+    """Replaces live credentials in the texts; ``n_chars`` follows. Every row stays, null texts unchanged."""
+    rows, read = _numbered(docs)
+    found = find_secrets(read.select("doc_id", F.col("doc_id").alias("repository"), F.col("source").alias("owner"), "text"))
+    live = found.where(F.exists("findings", lambda f: f["verdict"] == "live")).select(F.col("doc_id").alias("row"), "findings")
+    text = F.col("document.text")
+    masked = rows.join(live, "row", "left").withColumn("masked", mask_secrets(text, F.col("findings")))
     changed = F.col("findings").isNotNull()
-    return masked.withColumn("n_chars", F.when(changed, F.length("masked").cast("bigint")).otherwise(F.col("n_chars"))).withColumn(
-        "text", F.col("masked")).select(docs.columns)
+    new = {"text": F.when(changed, F.col("masked")).otherwise(text),
+           "n_chars": F.when(changed, F.length("masked").cast("bigint")).otherwise(F.col("document")["n_chars"]) if "n_chars" in docs.columns else None}
+    return masked.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def encode_and_verify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text and whether they decode to it: ``doc_id, n_tokens, ids, exact``."""
+    """Token ids of every text and whether they decode to it: ``doc_id, n_tokens, ids, exact``. Null texts count as empty."""
     return encode_texts(docs, tokenizer_definition())
 
 
