@@ -6,6 +6,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +20,33 @@ from candlewise.sources.tables import read_table
 from candlewise.sources.workspace import materialize
 
 
+#: Rows or findings that are sent to every task, some megabytes.
+SENT = 1_000_000
+
+
 def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` written with a number for each row (row, document), and what the operators read of them.
+    """``docs`` with a number for each row (row, document), and what the operators read of them.
 
     Decisions are made for rows, so it doesn't matter whether a doc_id is null or repeated. The
-    document stays whole in a column of its own, where no other column's name can clash.
+    number is a hash of the row's place in its file, which is the same at each reading; rows that
+    don't come straight from Parquet files are written first. The document stays whole in a
+    column of its own, where no other column's name can clash.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "numbered-documents")
+    place = lambda df: F.xxhash64(*(df.metadataColumn("_metadata")[part] for part in ("file_path", "row_index"))).alias("row")
+    whole = F.struct(*docs.columns).alias("document")
+    try:
+        rows = docs.select(place(docs), whole)
+    except AnalysisException:
+        written = materialize(docs, "documents")
+        rows = written.select(place(written), whole)
     return rows, rows.select(F.col("row").alias("doc_id"), *(F.col("document")[c].alias(c) for c in ("text", "lang", "source")))
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of ``rows`` but for those whose number is in ``dropped`` (doc_id)."""
-    return rows.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
+    dropped = materialize(dropped.select(F.col("doc_id").alias("row")).distinct(), "dropped-rows")
+    sent = F.broadcast(dropped) if dropped.count() <= SENT else dropped
+    return rows.join(sent, "row", "left_anti").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +77,9 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Replaces live credentials in the texts; ``n_chars`` follows. Every row stays, null texts unchanged."""
     rows, read = _numbered(docs)
     found = find_secrets(read.select("doc_id", F.col("doc_id").alias("repository"), F.col("source").alias("owner"), "text"))
-    live = found.where(F.exists("findings", lambda f: f["verdict"] == "live")).select(F.col("doc_id").alias("row"), "findings")
+    live = materialize(found.where(F.exists("findings", lambda f: f["verdict"] == "live")).select(F.col("doc_id").alias("row"), "findings"), "live-secrets")
+    size = live.agg(F.coalesce(F.sum(F.size("findings")), F.lit(0))).first()[0]
+    live = F.broadcast(live) if size <= SENT // 10 else live
     text = F.col("document.text")
     masked = rows.join(live, "row", "left").withColumn("masked", mask_secrets(text, F.col("findings")))
     changed = F.col("findings").isNotNull()
