@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewise.llm.license_rules import rules, vocabulary
-from candlewise.llm.spans import match_spans
+from candlewise.llm.spans import bind, match_spans, running
 
 #: Phrases that name a licence wherever their words follow one another, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -30,16 +30,19 @@ def joined_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, _NOT_WORD, " "))
 
 
+def _count_spaces(words: Column) -> Column:
+    return (F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))).cast("bigint")
+
+
 def _count_words(words: Column) -> Column:
-    return F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1).cast("bigint")
+    return F.when(words == "", 0).otherwise(_count_spaces(words) + 1).cast("bigint")
 
 
 def _phrase_starts(words: Column) -> Column:
-    """Phrases in ``words`` as array<struct<start, end, label>>, counted in words."""
+    """Phrases in ``words`` as array<struct<start, label>>; the start is the number of words, and so of spaces, before it."""
     def placed(phrase: str, label: str) -> Column:
-        before = lambda s: _count_words(F.rtrim(F.substring(words, F.lit(1), s["start"])))
-        return F.transform(match_spans(words, F.lit(rf"(?<![^ ]){phrase}(?= |\z)")), lambda s: F.struct(
-            before(s).alias("start"), F.lit(label).alias("label")))
+        return F.transform(match_spans(words, F.lit(rf"(?<![^ ]){phrase}(?= |\z)"), measure=_count_spaces), lambda s: F.struct(
+            s["start"].alias("start"), F.lit(label).alias("label")))
     return F.concat(*(placed(p, label) for p, label in PHRASES.items()))
 
 
@@ -54,8 +57,21 @@ def _detections(words: Column) -> Column:
 
 
 def _unsuppressed(found: Column) -> Column:
-    return F.filter(found, lambda d: ~F.exists(found, lambda e: (e["start"] <= d["start"]) & (d["end"] <= e["end"]) & (
-        (e["priority"] > d["priority"]) | ((e["priority"] == d["priority"]) & (e["end"] - e["start"] > d["end"] - d["start"])))))
+    """``found`` in order, without what lies inside a detection of higher priority, or inside a longer one of the same."""
+    levels = F.sequence(F.lit(1), F.lit(max(r.priority for r in rules())))
+    # Whatever can contain a detection stands before it in this order and has a greater rank.
+    ordered = F.transform(F.array_sort(F.transform(found, lambda d: F.struct(
+        d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("weight"), d.alias("d")))), lambda o: o["d"])
+    rank = lambda d: F.struct(d["end"], -d["start"], d["priority"])
+
+    def kept(ds: Column) -> Column:
+        # For each priority, the greatest rank so far of detections that have at least that priority.
+        ranks = F.transform(ds, lambda d: F.transform(levels, lambda level: F.when(d["priority"] >= level, rank(d))))
+        greatest = running(ranks, lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y)))
+        return F.transform(F.filter(F.arrays_zip(ds.alias("d"), greatest.alias("greatest")), lambda x: F.element_at(
+            x["greatest"], x["d"]["priority"]) <= rank(x["d"])), lambda x: x["d"])
+
+    return F.when(F.size(found) > 1, bind(ordered, kept)).otherwise(found)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

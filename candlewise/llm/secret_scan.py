@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewise.llm.spans import match_spans
+from candlewise.llm.spans import bind, match_spans, pieces, running
 from candlewise.sources.workspace import materialize
 
 #: Kind, pattern, group that holds the value, and the value's least length.
@@ -44,25 +44,29 @@ def _looks_live(value: Column) -> Column:
     return _varied(value) & value.rlike("[0-9]")
 
 
-def _assigned_live(text: Column, span: Column) -> Column:
+def _assigned_live(span: Column) -> Column:
     """Whether an assigned value is a credential and not code.
 
     People choose passwords, so after those keywords any quoted value counts,
     and an unquoted one with a digit or of a passphrase's length. Tokens and
     keys are generated and must be long.
     """
-    value = span["value"]
-    chosen = F.substring(text, span["start"] + 1, F.lit(6)).rlike("(?i)^(pass|secret)")
-    quoted = F.substring(text, span["end"] - F.length(value), F.lit(1)).isin("'", '"')
-    code = F.concat(value, F.substring(text, span["end"] + 1, F.lit(1))).rlike(CODE)
+    value, match = span["value"], span["match"]
+    chosen = match.rlike("(?i)^(pass|secret)")
+    quoted = F.substring(match, F.length(match) - F.length(value), F.lit(1)).isin("'", '"')
+    code = F.concat(value, span["after"]).rlike(CODE)
     plain = ~code & (value.rlike("[0-9]") | (_varied(value) & ~value.rlike(NAME)))
     return _looks_live(value) | (quoted & (chosen | _varied(value))) | (chosen & plain)
 
 
 def _candidates(text: Column) -> Column:
-    """All candidates as array<struct<start, kind, end, hash, live>>; kind is the place in KINDS, or after them."""
+    """All candidates as array<struct<start, kind, end, hash, live, apart>>, in order.
+
+    ``kind`` is the place in KINDS, or after them. ``apart`` is whether no
+    candidate of KINDS overlaps this one; those themselves are always apart.
+    """
     # Access keys have a form of their own that nothing else has.
-    judges = {"assign": lambda s: _assigned_live(text, s), "access": lambda s: F.lit(True)}
+    judges = {"assign": _assigned_live, "access": lambda s: F.lit(True)}
 
     def found(kind: int, pattern: str, group: int, least: int) -> Column:
         live = judges.get(KINDS[kind][0] if kind < len(KINDS) else "", lambda s: _looks_live(s["value"]))
@@ -75,7 +79,17 @@ def _candidates(text: Column) -> Column:
     parts = [found(i, *rest) for i, (_, *rest) in enumerate(KINDS)]
     parts.append(found(len(KINDS), OPAQUE.replace("[A-Za-z0-9+/_-]{20,}", mixed + "[A-Za-z0-9+/_-]{20,}"), 0, 20))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,hash:bigint,live:boolean>>")
-    return F.array_sort(F.concat(*(F.coalesce(p, none) for p in parts)))
+    return bind(F.array_sort(F.concat(*(F.coalesce(p, none) for p in parts))), _told_apart)
+
+
+def _told_apart(found: Column) -> Column:
+    """``found``, sorted by start and kind, with ``apart``."""
+    known = lambda s: s["kind"] < len(KINDS)
+    reached = running(F.transform(found, lambda s: F.when(known(s), s["end"]).otherwise(0)), F.greatest)
+    following = F.reverse(running(F.reverse(F.transform(found, lambda s: F.when(known(s), s["start"]).otherwise(2**31 - 1))), F.least))
+    return F.transform(F.arrays_zip(found.alias("s"), reached.alias("reached"), following.alias("following")), lambda x: F.struct(
+        *(x["s"][c].alias(c) for c in ("start", "kind", "end", "hash", "live")),
+        (known(x["s"]) | ((x["reached"] <= x["s"]["start"]) & (x["following"] >= x["s"]["end"]))).alias("apart")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -98,14 +112,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")))
     verdict = F.when(F.col("owners") >= COPIED_BY, "copied").when(F.col("live"), "live").otherwise("plain")
     kind = F.element_at(F.array(*(F.lit(k) for k, *_ in KINDS), F.lit("opaque")), F.col("kind") + 1)
-    judged = (each.join(spread, "hash").where((F.col("kind") < len(KINDS)) | (F.col("live") & (F.col("owners") == 1)))
+    judged = (each.join(spread, "hash").where((F.col("kind") < len(KINDS)) | (F.col("live") & F.col("apart") & (F.col("owners") == 1)))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                   "start", F.col("kind").alias("place"), "end", kind.alias("kind"), "owners", "repositories",
                   verdict.alias("verdict")))).alias("all")))
-    known = F.filter("all", lambda f: f["place"] < len(KINDS))
-    apart = F.filter("all", lambda f: (f["place"] < len(KINDS)) | ~F.exists(
-        known, lambda b: (b["start"] < f["end"]) & (f["start"] < b["end"])))
-    findings = F.transform(apart, lambda f: F.struct(*(f[c].alias(c) for c in (
+    findings = F.transform("all", lambda f: F.struct(*(f[c].alias(c) for c in (
         "kind", "start", "end", "owners", "repositories", "verdict"))))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,owners:bigint,repositories:bigint,verdict:string>>")
     return scanned.select("row", "doc_id").join(judged.select("row", findings.alias("findings")), "row", "left").select(
@@ -113,11 +124,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(text: Column, findings: Column) -> Column:
-    """``text`` with every live finding replaced by ``MASK``. Null findings change nothing."""
-    live = F.filter(findings, lambda f: f["verdict"] == "live")
-    outer = F.filter(live, lambda f: ~F.exists(live, lambda g: (g["start"] <= f["start"]) & (f["end"] <= g["end"]) & (
-        (g["end"] - g["start"]) > (f["end"] - f["start"]))))
-    last_first = F.reverse(F.array_sort(F.array_distinct(F.transform(outer, lambda f: F.struct(
-        f["start"].alias("start"), f["end"].alias("end"))))))
-    return F.when(F.size(live) > 0, F.aggregate(last_first, text, lambda t, s: F.concat(
-        F.substring(t, F.lit(1), s["start"]), F.lit(MASK), F.substring(t, s["end"] + 1, F.length(t))))).otherwise(text)
+    """``text`` with ``MASK`` for every live finding, and once for those that overlap. Null findings change nothing."""
+    live = F.array_sort(F.transform(F.filter(findings, lambda f: f["verdict"] == "live"), lambda f: F.struct(
+        f["start"].alias("start"), f["end"].alias("end"))))
+
+    def masked(spans: Column) -> Column:
+        # Text is kept from the farthest end so far to the next start.
+        reached = F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        starts = F.array_append(F.transform(spans, lambda s: s["start"]), F.length(text))
+        kept = F.filter(F.arrays_zip(reached.alias("start"), starts.alias("end")), lambda k: k["start"] <= k["end"])
+        return F.array_join(pieces(text, kept), MASK)
+
+    return F.when(F.exists(findings, lambda f: f["verdict"] == "live"), bind(live, masked)).otherwise(text)
