@@ -24,11 +24,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from candlewise.llm.arrow_text import small_batches
+
 #: How byte-level BPE vocabularies of this family split text into pre-tokens.
 PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Encoded pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Pre-tokens, and ids, that are in work at once.
 _STEP = 1 << 14
 
@@ -154,7 +156,7 @@ def _map_texts(definition: str, names: list[str], each):
     """Arrow function: doc_id, text to doc_id and what ``each`` returns for the text."""
     def run(batches):
         bpe = _loaded(definition)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows = [each(bpe, text.as_py() or "") for text in batch.column(1)]
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.record_batch([batch.column(0), *(pa.array(list(c), kind) for c, kind in zip(columns, map(_KINDS.get, names)))],

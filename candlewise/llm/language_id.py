@@ -26,7 +26,7 @@ REJECT_BELOW = 0.5
 #: Texts with fewer trigrams are too short to be rejected.
 ENOUGH_TRIGRAMS = 100
 #: Texts turned into vectors at once.
-ROWS = 256
+ROWS = 64
 
 # Digits and punctuation say little about the language and count as spaces.
 _LETTERS = np.where(NOT_ALPHANUMERIC | np.isin(np.arange(256), np.arange(48, 58)), SPACE, np.arange(256)).astype(np.uint8)
