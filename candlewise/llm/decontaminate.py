@@ -21,6 +21,8 @@ from candlewise.llm.arrow_text import NOT_ALPHANUMERIC, shingles, small_batches,
 ERROR_RATE = 0.2
 #: Items with fewer words are everyday phrases; finding them proves nothing.
 MIN_WORDS = 5
+#: Characters of scripts written without spaces. Each is a word of its own, and counts as half a word of an item's length.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 #: Item text searched for in one pass over the documents. More items take more passes.
 BLOCK_BYTES = 16 << 20
 #: Words of a piece that are looked up before the whole piece is compared.
@@ -28,7 +30,8 @@ KEY_WORDS = 3
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return text_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+    apart = pc.replace_substring_regex(pc.utf8_lower(texts), f"({UNSPACED})", r" \1 ")
+    return text_words(apart, NOT_ALPHANUMERIC)
 
 
 class Pattern:
@@ -100,8 +103,10 @@ def _index(patterns: list[Pattern]) -> dict[int, tuple[np.ndarray, list, np.ndar
 def _search(items: list[tuple[int, str]], rate: float, min_words: int):
     """Arrow function: doc_id, text to one row for each document and item found in it."""
     ids = [i for i, _ in items]
-    words, at = _words(pa.array([t for _, t in items], pa.string()))
-    index = _index([Pattern(i, words[a:b], rate) for i, a, b in zip(ids, at, at[1:]) if b - a >= min_words])
+    texts = pa.array([t for _, t in items], pa.string())
+    words, at = _words(texts)
+    halves = pc.count_substring_regex(texts, UNSPACED).to_pylist()
+    index = _index([Pattern(i, words[a:b], rate) for i, a, b, n in zip(ids, at, at[1:], halves) if b - a - n / 2 >= min_words])
 
     def run(batches):
         for batch in small_batches(batches, 1):
@@ -149,7 +154,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, min_
     added and dropped words of the best occurrence and is at most ``rate``
     times the item's words; first_word and end_word (exclusive) locate it among
     the document's words. Words are runs of letters and digits, compared in
-    lower case. Documents without an item give no row. Null or empty texts and
+    lower case; in scripts without spaces, such as Chinese, Japanese and Thai,
+    every character is one, and an item needs twice as many. Documents without an item give no row. Null or empty texts and
     items of fewer than ``min_words`` words match nothing. A repeated document
     row gives its rows again; a repeated item row adds nothing.
 

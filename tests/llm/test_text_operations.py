@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -22,6 +23,8 @@ from candlewise.llm.token_counts import count_tokens
 from sample_tables import data_dir
 
 SCALES = ["sf0.001", "odd"]
+UNSPACED_CHARACTER = "[\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FFF\u0E01-\u0E3A\u0E40-\u0E4E]"
+WORD = f"{UNSPACED_CHARACTER}|[a-zA-Z0-9é。]+"
 # Made up for these tests: credentials, control strings and corrupted texts.
 ODD_TEXTS = [
     None, "", " ", "\n\t ", "a", "A.", "é", "\x00\x00b", "'s 's it's 're'll", "x" * 5000, " " * 3000 + "end", "ab " * 4000,
@@ -179,6 +182,42 @@ def test_leaks_with_changed_words_are_found(spark):
     assert got == {0: (7, 0, 0, 15, 3), 1: (7, 0, 2, 17, 3), 2: (7, 3, 0, 15, 3), 7: (7, 0, 40000, 40015, 3)}
 
 
+def test_leaks_equal_a_plain_edit_distance_search(spark):
+    draw = random.Random(8)
+    vocabulary = [" one", " two", " Three", " four", " é5", "日", "本", "語", "の", "ไ", "ト"]
+    made = lambda n: "".join(draw.choices(vocabulary, k=n))
+    items = [made(draw.randrange(1, 30)) for _ in range(25)] + ["これは日本語の問題です", "今日は", "one two three four"]
+
+    def altered(text):
+        words = re.findall(WORD, text)
+        for _ in range(draw.randrange(1 + len(words) // 4)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randrange(2)] = draw.choices(vocabulary, k=draw.randrange(2))
+        return " ".join(words)
+
+    texts = [made(draw.randrange(20)) + ", " + altered(draw.choice(items)) + " " + made(draw.randrange(20)) for _ in range(80)]
+    texts.append("前の文。これは日本語の問題です。次の文")
+    want = {}
+    for i, item in enumerate(items):
+        words = re.findall(WORD, item.lower())
+        if len(words) - len(re.findall(UNSPACED_CHARACTER, item)) / 2 < 5:
+            continue
+        for doc, text in enumerate(texts):
+            # Distance of the item's first words to the nearest stretch that ends at each word of the text.
+            row, best = list(range(len(words) + 1)), len(words)
+            for word in re.findall(WORD, text.lower()):
+                after = [0]
+                for k, own in enumerate(words):
+                    after.append(min(row[k] + (own != word), row[k + 1] + 1, after[k] + 1))
+                row, best = after, min(best, after[-1])
+            if best <= int(0.2 * len(words)):
+                want[doc, i] = best
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id): r.distance for r in found.collect()} == want
+    assert want[len(texts) - 1, 25] == 0 and len(want) > 60
+
+
 def test_given_leaks_are_found(spark):
     folder = data_dir()
     items = [r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
