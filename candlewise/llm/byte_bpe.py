@@ -15,6 +15,7 @@ import array
 import codecs
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -29,8 +30,11 @@ from candlewise.llm.arrow_text import small_batches
 #: How byte-level BPE vocabularies of this family split text into pre-tokens.
 PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same for ASCII texts, which take less time this way.
+ASCII_PRE_TOKEN = re.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
 #: Encoded pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Pre-tokens, and ids, that are in work at once.
 _STEP = 1 << 14
 
@@ -123,7 +127,8 @@ class ByteBpe:
             if part in self.special:
                 yield self.special[part].to_bytes(4, "little")
                 continue
-            pieces = (m.group() for m in PRE_TOKEN.finditer(part)) if len(part) > 1 << 20 else iter(PRE_TOKEN.findall(part))
+            pattern = ASCII_PRE_TOKEN if part.isascii() else PRE_TOKEN
+            pieces = (m.group() for m in pattern.finditer(part)) if len(part) > 1 << 20 else iter(pattern.findall(part))
             while step := list(islice(pieces, _STEP)):
                 try:
                     yield b"".join([known[p] for p in step])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlewise.llm import jobs
-from candlewise.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from candlewise.llm.byte_bpe import ASCII_PRE_TOKEN, PRE_TOKEN, ByteBpe, decode_ids, encode_texts
 from candlewise.llm.decontaminate import find_leaks
 from candlewise.llm.language_id import identify_language
 from candlewise.llm.language_model import score_texts
@@ -271,6 +271,12 @@ def test_notices_without_the_word_license_are_found(spark):
     assert [label in got[i] for i, label in enumerate(notices.values())] == [True] * len(notices), got
 
 
+def test_ascii_texts_split_alike():
+    draw = random.Random(9)
+    texts = ["".join(draw.choices([*map(chr, range(128)), " ", " ", "'s", "'ll", "ab", "12"], k=60)) for _ in range(20000)]
+    assert all(ASCII_PRE_TOKEN.findall(t) == PRE_TOKEN.findall(t) for t in texts)
+
+
 def test_lookahead_makes_windows_exact():
     bpe = ByteBpe(jobs.tokenizer_definition())
     tokenizer = Tokenizer.from_str(jobs.tokenizer_definition())
