@@ -71,15 +71,16 @@ def recent_candles(candles: DataFrame, as_of_ms: int, hours: float = HOURS) -> D
 def _most_trades_key(extra: list[Column] | None = None) -> Column:
     """Ordering key of snapshots: more trades wins, a null count lowest.
 
-    Equal counts go to ``extra`` first, then to the larger volume, then to
-    the row's own fields, so the choice among tied rows is deterministic and
+    Equal counts go to ``extra`` first, then to the larger volume, the larger
+    close and the row's other fields, so the choice among tied rows is deterministic and
     a rerun picks the same row.
     """
     fields = [F.col("num_trade").isNotNull().alias("has_trades"),
               F.coalesce(F.col("num_trade"), F.lit(0)).alias("trades")]
     for i, e in enumerate(extra or []):
         fields.append(e.alias(f"tie{i}"))
-    fields.append(F.col("volume").try_cast("double").alias("volume_value"))
+    for c in ("volume", "close"):
+        fields.append(F.col(c).try_cast("double").alias(f"{c}_value"))
     for c in ("open", "high", "low", "close", "volume", "close_time"):
         fields.append(F.col(c).alias(f"row_{c}"))
     return F.struct(*fields)

@@ -13,7 +13,16 @@ WIDTHS_MS = (300_000, 3_600_000, 86_400_000)
 _PRICE, _VOLUME = "decimal(24,8)", "decimal(38,8)"
 
 
-def _merge(parts: DataFrame, width_ms: int) -> DataFrame:
+def candle_parts(candles: DataFrame) -> DataFrame:
+    """Partial candles for :func:`merge_candles` from ``candles`` with one row per symbol and minute."""
+    timed = lambda c: F.struct(F.col("open_time").alias("time"), F.col(c).cast(_PRICE).alias("price"))
+    return candles.select(
+        "symbol", F.col("open_time").alias("bucket"), F.lit(1).cast("bigint").alias("candles"), timed("open").alias("first"),
+        F.col("high").cast(_PRICE).alias("h"), F.col("low").cast(_PRICE).alias("l"), timed("close").alias("last"),
+        F.col("volume").cast(_VOLUME).alias("volume"), F.col("num_trade").cast("bigint").alias("num_trade"))
+
+
+def merge_candles(parts: DataFrame, width_ms: int) -> DataFrame:
     """Adds up partial candles to one for each symbol and interval of ``width_ms``.
 
     Opening and closing prices keep their time, so that parts merge in any order.
@@ -35,15 +44,11 @@ def rollups(candles: DataFrame, scored: DataFrame, keep, widths_ms: Iterable[int
     returns what it wrote; each width is built from the parts of the one before, so every
     width must be a multiple of the last.
     """
-    timed = lambda c: F.struct(F.col("open_time").alias("time"), F.col(c).cast(_PRICE).alias("price"))
-    parts: DataFrame = candles.select(
-        "symbol", F.col("open_time").alias("bucket"), F.lit(1).cast("bigint").alias("candles"), timed("open").alias("first"),
-        F.col("high").cast(_PRICE).alias("h"), F.col("low").cast(_PRICE).alias("l"), timed("close").alias("last"),
-        F.col("volume").cast(_VOLUME).alias("volume"), F.col("num_trade").cast("bigint").alias("num_trade"))
+    parts = candle_parts(candles)
     sentiment = scored.select(bucket_from_epoch_s("created_utc").alias("bucket"), F.col("polarity").alias("total"), F.lit(1).alias("mentions"))
     tables = {}
     for width in widths_ms:
-        parts = keep(_merge(parts, width), f"candles-{width}")
+        parts = keep(merge_candles(parts, width), f"candles-{width}")
         sentiment = keep(_merge_sentiment(sentiment, width), f"sentiment-{width}")
         tables[width] = _table(parts, sentiment, F.lit(width).cast("bigint"))
     return tables

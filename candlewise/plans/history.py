@@ -39,7 +39,7 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*SERIES_COLUMNS)
 
 
-def _placed(schema: StructType) -> StructType:
+def placed_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields)).add("partition", IntegerType()).add("offset", LongType())
 
 
@@ -48,7 +48,7 @@ def new_rows(spark: SparkSession, messages: DataFrame, topic: str, schema: Struc
     arrived = messages.where(F.col("topic") == topic).dropDuplicates(_PLACE)
     first, last = arrived.agg(F.min("offset"), F.max("offset")).first()
     # Offsets rise with time, so only the latest files of the store are read.
-    held = read_store(spark, store, _placed(schema)).where(F.col("offset").between(first, last)).select(*_PLACE)
+    held = read_store(spark, store, placed_schema(schema)).where(F.col("offset").between(first, last)).select(*_PLACE)
     parsed = arrived.join(held, _PLACE, "left_anti").select(*_PLACE, parse_json(decode_value("value"), schema).alias("data"))
     return materialize(parsed.select("data.*", *_PLACE).withColumn("event_date", date), f"new-{topic}")
 

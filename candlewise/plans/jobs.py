@@ -17,13 +17,16 @@ from candlewise.operators import candles as C
 from candlewise.operators import comments as M
 from candlewise.operators import features as FE
 from candlewise.operators import forecast as FC
+from candlewise.operators.forecast_ranges import forecast_misses, forecast_ranges
 from candlewise.operators.gaps import repair_gaps
 from candlewise.operators.lead_lag import lead_lag
 from candlewise.operators.lexicon_words import suggest_words
+from candlewise.operators.price_moves import explain_moves, largest_moves
 from candlewise.operators.quarantine import faulty_messages
 from candlewise.operators.rollup import rollups
 from candlewise.operators.sentiment import score_comments, with_polarity
 from candlewise.operators.sentiment_gain import sentiment_gain
+from candlewise.operators.trading import FEE, backtest_trades, trading_signals
 from candlewise.params import DEFAULT_AS_OF_MS, HOURS, MINUTE_MS
 from candlewise.plans import series as S
 from candlewise.plans import stores as ST
@@ -384,3 +387,25 @@ def export_dashboard_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEF
         "symbol", F.lit("forecast").alias("series"), "x", "y")
     export_records(S.chart_series(series).unionByName(fitted.unionByName(forecast), allowMissingColumns=True), target)
     return read_records(spark, target)
+
+
+def backtest_trades_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS, hours: float = HOURS,
+                        model: FC.LinearWindowModel | DataFrame | None = None, fee: float = FEE) -> DataFrame:
+    """What trading on each symbol's one-step forecasts would have earned, beside holding the coin."""
+    scaled, _ = _scaled(spark, data_dir, as_of_ms, hours)
+    return backtest_trades(trading_signals(scaled, model or FC.LinearWindowModel()), fee)
+
+
+def forecast_ranges_job(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS, hours: float = HOURS,
+                        model: FC.LinearWindowModel | DataFrame | None = None) -> DataFrame:
+    """Ten-step forecast per symbol with the range that earlier misses suggest."""
+    scaled, stats = _scaled(spark, data_dir, as_of_ms, hours)
+    model = model or FC.LinearWindowModel()
+    forecast = FC.recursive_forecast(_forecastable(scaled, FE.seed_window(scaled)), model, stats)
+    return forecast_ranges(forecast, materialize(forecast_misses(scaled, model, stats), "forecast-misses"))
+
+
+def explain_price_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most discussed threads in the hours of each symbol's largest price moves."""
+    candles, comments, lexicon = _inputs(spark, data_dir)
+    return explain_moves(materialize(largest_moves(C.dedup_snapshots(candles)), "price-moves"), comments, lexicon)

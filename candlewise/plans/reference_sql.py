@@ -132,7 +132,7 @@ FROM ({RECENT_CANDLES}) rc GROUP BY symbol
 """
 
 # Order of snapshots of one minute: most trades, then larger volume, then the row's fields.
-TIE = ("num_trade DESC NULLS LAST, TRY_CAST(volume AS DOUBLE) DESC NULLS LAST, open DESC NULLS LAST, "
+TIE = ("num_trade DESC NULLS LAST, TRY_CAST(volume AS DOUBLE) DESC NULLS LAST, TRY_CAST(close AS DOUBLE) DESC NULLS LAST, open DESC NULLS LAST, "
        "high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST, "
        "close_time DESC NULLS LAST")
 
@@ -397,6 +397,31 @@ UNION ALL SELECT w.symbol, 'fitted', w.x, {_FIXED_PRED} * width + lo, NULL, NULL
 UNION ALL SELECT symbol, 'forecast', x, y, NULL, NULL, NULL, NULL, NULL FROM ({FORECAST_WITH_SAVED_MODEL}) f
 """
 
+BACKTEST_TRADES = f"""
+WITH series AS ({MODEL_SERIES}), windows AS ({TRAINING_WINDOWS}),
+signals AS (SELECT w.symbol, w.x, {_FIXED_PRED} > features[12][1] + 1e-12 AS hold, CASE WHEN c > 0 AND before > 0 THEN c / before ELSE 1 END AS ratio
+            FROM windows w JOIN (SELECT symbol, x, c, lag(c) OVER (PARTITION BY symbol ORDER BY x) AS before FROM series) s ON s.symbol = w.symbol AND s.x = w.x),
+changes AS (SELECT *, hold <> lag(hold, 1, false) OVER (PARTITION BY symbol ORDER BY x) AS changed FROM signals),
+vals AS (SELECT *, exp(sum(ln(CASE WHEN changed THEN 0.999 ELSE 1.0 END * CASE WHEN hold THEN ratio ELSE 1 END)) OVER (PARTITION BY symbol ORDER BY x)) AS value
+         FROM changes),
+highs AS (SELECT *, greatest(1, max(value) OVER (PARTITION BY symbol ORDER BY x)) AS high FROM vals)
+SELECT symbol, count(*) AS samples, count(*) FILTER (changed) AS trades, arg_max(value, x) AS final_value, exp(sum(ln(ratio))) AS hold_value,
+       max(1 - value / high) AS max_drawdown
+FROM highs GROUP BY symbol
+"""
+
+EXPLAIN_PRICE_MOVES = f"""
+WITH hours AS (SELECT symbol, bucket AS hour, CAST(c AS DOUBLE) / CAST(o AS DOUBLE) - 1 AS move FROM ({ROLLUP_PRICE_SENTIMENT}) r
+               WHERE width_ms = 3600000 AND o > 0 AND c IS NOT NULL),
+moves AS (SELECT * FROM hours QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY abs(move) DESC, hour) <= 10),
+written AS (SELECT DISTINCT id, submission_id, submission_title, CAST(floor(created_utc / 3600) * 3600000 AS BIGINT) AS hour
+            FROM comment_store WHERE id IS NOT NULL AND submission_id IS NOT NULL),
+threads AS (SELECT hour, submission_id, max(submission_title) AS title, count(*) AS comments, avg(polarity) AS sentiment
+            FROM written JOIN ({SCORE_COMMENTS}) p USING (id) GROUP BY hour, submission_id),
+discussed AS (SELECT * FROM threads QUALIFY row_number() OVER (PARTITION BY hour ORDER BY comments DESC, submission_id) <= 5)
+SELECT symbol, hour, move, submission_id, title, comments, sentiment FROM moves JOIN discussed USING (hour)
+"""
+
 QUERIES = {
     "recent_candles": RECENT_CANDLES,
     "mention_comments": MENTION_COMMENTS,
@@ -435,4 +460,6 @@ QUERIES = {
     "rollup_price_sentiment": ROLLUP_PRICE_SENTIMENT,
     "suggest_lexicon_words": SUGGEST_LEXICON_WORDS,
     "export_dashboard": EXPORT_DASHBOARD,
+    "backtest_trades": BACKTEST_TRADES,
+    "explain_price_moves": EXPLAIN_PRICE_MOVES,
 }

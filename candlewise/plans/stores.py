@@ -78,7 +78,7 @@ def write_topic(messages: DataFrame, target: str, fmt: str = "parquet", topic: s
 CANDLE_ORDER, COMMENT_ORDER = ("symbol", "open_time"), ("created_utc", "id")
 
 
-def _refuse_stream_sink(spark: SparkSession, target: str) -> None:
+def refuse_stream_sink(spark: SparkSession, target: str) -> None:
     log = spark._jvm.org.apache.hadoop.fs.Path(target, "_spark_metadata")
     if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
         raise ValueError(f"{target} belongs to a stream; build a separate store from it")
@@ -98,7 +98,7 @@ def write_store(df: DataFrame, target: str, date: Column, mode: str = "append",
     A stream's sink keeps a log of its files, and readers of its folder see
     only those. Batch jobs must not write there, so such a target is refused.
     """
-    _refuse_stream_sink(df.sparkSession, target)
+    refuse_stream_sink(df.sparkSession, target)
     dated = df.withColumn("event_date", date).repartitionByRange("event_date", *within)
     dated.write.mode(mode).partitionBy("event_date").parquet(target)
 
@@ -130,7 +130,7 @@ def backfill_candle_store(polls: DataFrame, target: str) -> None:
 
 def _replace_partitions(spark: SparkSession, staged: str, target: str, schema, everything: bool = False) -> None:
     """Replaces the date partitions of ``target`` that ``staged`` holds, or all of them."""
-    _refuse_stream_sink(spark, target)
+    refuse_stream_sink(spark, target)
     (read_store(spark, staged, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if everything else "dynamic")
      .partitionBy("event_date").parquet(target))
