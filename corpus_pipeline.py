@@ -1,7 +1,8 @@
 """From raw documents to encoded training text, in stages that each write their result.
 
 Every stage gets what the one before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``. Stages set how much text Python workers get at once, for
+the whole session, unless it has a setting of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +23,14 @@ from candlewise.sources.workspace import materialize
 
 #: Rows or findings that are sent to every task, some megabytes.
 SENT = 1_000_000
+#: Text that a Python worker gets at once. Spark's own limit counts rows, however long they are.
+BATCH = "4m"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH)
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,6 +41,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     don't come straight from Parquet files are written first. The document stays whole in a
     column of its own, where no other column's name can clash.
     """
+    _limit_batches(docs.sparkSession)
     place = lambda df: F.xxhash64(*(df.metadataColumn("_metadata")[part] for part in ("file_path", "row_index"))).alias("row")
     whole = F.struct(*docs.columns).alias("document")
     try:
@@ -90,6 +100,7 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_and_verify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text and whether they decode to it: ``doc_id, n_tokens, ids, exact``. Null texts count as empty."""
+    _limit_batches(spark)
     return encode_texts(docs, tokenizer_definition())
 
 
