@@ -18,7 +18,7 @@ from candlewise.operators.sentiment import join_sentiment
 from candlewise.params import BTC_KEYWORDS
 from candlewise.plans.history import placed_schema, write_history
 from candlewise.plans.series import SERIES_COLUMNS, mention_sentiment
-from candlewise.plans.stores import COMMENT_ORDER, comment_event_date, read_store, refuse_stream_sink, write_store
+from candlewise.plans.stores import COMMENT_ORDER, comment_event_date, dealt_by_date, read_store, refuse_stream_sink, write_store
 from candlewise.schemas import COMMENT
 from candlewise.sources.workspace import make_folder, remove_folder
 
@@ -38,7 +38,7 @@ def _replace(spark: SparkSession, comment_store: str, history: str, aside: str,
     dates = spark.read.schema(_DATES).parquet(listed).collect()
     if not dates:
         return
-    kept = read_store(spark, f"{aside}/comments", _STORED)
+    kept = dealt_by_date(read_store(spark, f"{aside}/comments", _STORED), COMMENT_ORDER)
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(comment_store)
     for row in dates:
         if row.emptied:

@@ -65,13 +65,14 @@ def test_dates_do_not_depend_on_the_time_zone(spark, scratch):
     assert ST.read_store(spark, f"{scratch}/store", CANDLE).where("event_date is null and symbol = 'X'").count() == 1
 
 
-def test_several_tasks_write_one_day(spark, scratch):
+@pytest.mark.parametrize("within", [ST.CANDLE_ORDER, ()])
+def test_several_tasks_write_one_day(spark, scratch, within):
     rows = spark.range(20000).select(F.lit("S").alias("symbol"), (F.lit(1715000000000) + F.col("id")).alias("open_time"), *(
         F.lit(None).cast(CANDLE[c].dataType).alias(c) for c in CANDLE_COLUMNS[2:]))
     # So small a day would be put together into one task again.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        ST.write_store(rows, f"{scratch}/day", event_date("open_time"), within=ST.CANDLE_ORDER)
+        ST.write_store(rows, f"{scratch}/day", event_date("open_time"), within=within)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len([f for f in os.listdir(f"{scratch}/day/event_date=2024-05-06") if f.endswith(".parquet")]) > 1
