@@ -181,11 +181,12 @@ def audit_sources(docs: DataFrame, listed: int = LISTED) -> DataFrame:
     texts = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
     kinds = "lang string, source string, term string, documents bigint, n bigint"
     found = texts.select("text", "lang", "copies").mapInArrow(_count_grouped, kinds).unionAll(placed.mapInArrow(_count_single(marks), kinds))
-    counts = materialize(found.groupBy(*_GROUP, "term").agg(
-        F.sum("documents").alias("documents"), F.sum("n").alias("n")), "source-terms")
-    kept = materialize(counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("in_lang")).where(
+    # All counts of a term meet in one task, so its sum over the language needs no other shuffle and no join.
+    counts = found.repartition("lang", "term").groupBy(*_GROUP, "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
+    kept = materialize(counts.groupBy("lang", "term").agg(
+        F.sum("documents").alias("documents"), F.sum("n").alias("in_lang"), F.collect_list(F.struct("source", "n")).alias("held")).where(
         F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "kept-terms")
-    used = counts.drop("documents").join(kept, ["lang", "term"])
+    used = kept.select("lang", "term", "in_lang", F.inline("held"))
 
     langs = kept.groupBy("lang").agg(F.count("*").alias("kinds"), F.sum("in_lang").alias("lang_total"))
     sizes = used.groupBy(*_GROUP).agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
