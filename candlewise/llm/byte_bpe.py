@@ -35,6 +35,8 @@ ASCII_PRE_TOKEN = re.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
 #: Encoded pre-tokens that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: The same where the ids themselves are returned, which takes memory beside it.
+REMEMBERED_WITH_IDS = 100_000
 #: Pre-tokens, and ids, that are in work at once.
 _STEP = 1 << 14
 
@@ -53,7 +55,7 @@ def byte_characters() -> dict[str, int]:
 class ByteBpe:
     """Encoder and decoder of one vocabulary file."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         tokenizer = json.loads(definition)
         model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
         if (model["type"], splitter.get("type"), tokenizer["normalizer"]) != ("BPE", "ByteLevel", None) or any(
@@ -71,6 +73,7 @@ class ByteBpe:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
                                            ) if self.special else None
         self.known: dict[str, bytes] = {}
+        self.remembered = remembered
 
     def _reach(self) -> int:
         """The most bytes before the end of the read text that a later byte can still change.
@@ -138,7 +141,7 @@ class ByteBpe:
     def _learn(self, piece: str) -> bytes:
         ids = np.fromiter(self.transduce(piece.encode()), "<u4").tobytes()
         if len(piece) <= 64:
-            if len(self.known) >= REMEMBERED:
+            if len(self.known) >= self.remembered:
                 self.known.clear()
             self.known[piece] = ids
         return ids
@@ -152,15 +155,15 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(definition: str) -> ByteBpe:
+def _loaded(definition: str, remembered: int = REMEMBERED) -> ByteBpe:
     """Kept by the Python worker from one task to the next."""
-    return ByteBpe(definition)
+    return ByteBpe(definition, remembered)
 
 
-def _map_texts(definition: str, names: list[str], each):
+def _map_texts(definition: str, names: list[str], each, remembered: int = REMEMBERED):
     """Arrow function: doc_id, text to doc_id and what ``each`` returns for the text."""
     def run(batches):
-        bpe = _loaded(definition)
+        bpe = _loaded(definition, remembered)
         for batch in small_batches(batches, 1):
             rows = [each(bpe, text.as_py() or "") for text in batch.column(1)]
             columns = zip(*rows) if rows else [[]] * len(names)
@@ -201,7 +204,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
         ids = np.frombuffer(b"".join(parts), "<u4")
         return len(ids), ids.astype(np.int64), "".join(bpe.decode(parts)) == text
     return docs.select("doc_id", "text").mapInArrow(
-        _map_texts(definition, ["n_tokens", "ids", "exact"], each), "doc_id bigint, n_tokens bigint, ids array<bigint>, exact boolean")
+        _map_texts(definition, ["n_tokens", "ids", "exact"], each, REMEMBERED_WITH_IDS), "doc_id bigint, n_tokens bigint, ids array<bigint>, exact boolean")
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:

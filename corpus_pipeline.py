@@ -24,7 +24,8 @@ from candlewise.sources.workspace import materialize
 #: Rows or findings that are sent to every task, some megabytes.
 SENT = 1_000_000
 #: Text that a Python worker gets at once. Spark's own limit counts rows, however long they are.
-BATCH = "4m"
+#: Word hashes and their temporary arrays take some 15 times as much, and workers keep that for later stages.
+BATCH = "1m"
 
 
 def _limit_batches(spark: SparkSession) -> None:

@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each on what the one before kept."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
@@ -44,3 +45,16 @@ def test_odd_rows_and_clashing_columns(spark, monkeypatch):
     assert run("encoding").count() == 7
     for name, stage in STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0, name
+
+
+def test_workers_get_about_a_megabyte_of_text_at_once(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    dict(STAGES)["encoding"](spark, spark.createDataFrame([(1, "a b")], "doc_id bigint, text string"), "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes], pa.int64())], ["size"])
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    found = [r.size for r in texts.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) >= 4_000_000 and max(found) <= 1_300_000, found
