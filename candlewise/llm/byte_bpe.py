@@ -68,6 +68,7 @@ class ByteBpe:
         self.bytes_of = {i: b for b, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.merges = [(as_bytes(a), as_bytes(b)) for a, b in pairs]
+        self.merged = [a + b for a, b in self.merges]
         self.rank = {pair: i for i, pair in enumerate(self.merges)}
         self.lookahead = self._reach()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
@@ -95,20 +96,16 @@ class ByteBpe:
         """The tokens of ``window`` as if nothing followed."""
         parts = [window[i:i + 1] for i in range(len(window))]
         rank, none = self.rank.get, len(self.merges)
-        while len(parts) > 1:
-            best = min(rank(pair, none) for pair in zip(parts, parts[1:]))
-            if best == none:
-                break
-            left, right = self.merges[best]
-            joined, i = [], 0
-            while i < len(parts):
-                if parts[i] == left and i + 1 < len(parts) and parts[i + 1] == right:
-                    joined.append(left + right)
-                    i += 2
-                else:
-                    joined.append(parts[i])
-                    i += 1
-            parts = joined
+        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            parts[i] = self.merged[best]
+            del parts[i + 1], ranks[i]
+            # Only the pairs on both sides of the new token have changed.
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
         return parts
 
     def transduce(self, data: bytes) -> Iterator[int]:

@@ -286,6 +286,24 @@ def test_lookahead_makes_windows_exact():
         assert list(bpe.transduce(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_merging_looks_up_changed_pairs_only():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    bpe, tokenizer = ByteBpe(jobs.tokenizer_definition()), Tokenizer.from_str(jobs.tokenizer_definition())
+    bpe.rank = Counted(bpe.rank)
+    draw = random.Random(4)
+    for size in [*range(1, 40), 400]:
+        word = "".join(draw.choices("etaoinshr", k=size))
+        bpe.rank.lookups = 0
+        assert list(bpe.transduce(word.encode())) == tokenizer.encode(word, add_special_tokens=False).ids
+        assert bpe.rank.lookups <= 3 * size
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string")
     definition = jobs.tokenizer_definition()
