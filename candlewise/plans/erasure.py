@@ -18,13 +18,25 @@ from candlewise.operators.sentiment import join_sentiment
 from candlewise.params import BTC_KEYWORDS
 from candlewise.plans.history import placed_schema, write_history
 from candlewise.plans.series import SERIES_COLUMNS, mention_sentiment
-from candlewise.plans.stores import COMMENT_ORDER, comment_event_date, dealt_by_date, read_store, refuse_stream_sink, write_store
+from candlewise.plans.stores import COMMENT_ORDER, comment_event_date, read_store, refuse_stream_sink, write_store
 from candlewise.schemas import COMMENT
 from candlewise.sources.workspace import make_folder, remove_folder
 
 _DATES = "event_date date, emptied boolean"
 _STORED = placed_schema(COMMENT)
 
+#: Longest list of authors, a few megabytes, that is sent to all tasks; comments are shuffled to find those of a longer one.
+MAX_BROADCAST_AUTHORS = 100_000
+
+
+def _names(spark: SparkSession, authors: Iterable[str] | DataFrame) -> DataFrame:
+    """The different authors of a list or of a table, whose join Spark chooses by its size."""
+    if isinstance(authors, DataFrame):
+        return authors.select("author").distinct()
+    rows = [(a,) for a in authors]
+    names = spark.createDataFrame(rows, "author string").distinct()
+    return F.broadcast(names) if len(rows) <= MAX_BROADCAST_AUTHORS else names
+
 
 def _of_dates(df: DataFrame, dates: list) -> DataFrame:
     """Rows of the partitions ``dates``, where None stands for rows without a date."""
@@ -38,8 +50,8 @@ def _replace(spark: SparkSession, comment_store: str, history: str, aside: str,
     dates = spark.read.schema(_DATES).parquet(listed).collect()
     if not dates:
         return
-    kept = dealt_by_date(read_store(spark, f"{aside}/comments", _STORED), COMMENT_ORDER)
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(comment_store)
+    write_store(spark.read.schema(_STORED).parquet(f"{aside}/comments"), comment_store, comment_event_date(), mode="overwrite",
+                within=COMMENT_ORDER, options={"partitionOverwriteMode": "dynamic"})
     for row in dates:
         if row.emptied:
             date = row.event_date or "__HIVE_DEFAULT_PARTITION__"
@@ -65,21 +77,22 @@ def erase_authors(spark: SparkSession, authors: Iterable[str] | DataFrame, lexic
     aside, listed = f"{work}/aside", f"{work}/dates"
     _replace(spark, comment_store, history, aside, listed)
 
-    names = authors if isinstance(authors, DataFrame) else spark.createDataFrame([(a,) for a in authors], "author string")
-    names = names.select("author").distinct()
+    names = _names(spark, authors)
     stored = read_store(spark, comment_store, _STORED)
-    dates = [r.event_date for r in stored.select("event_date", "author").join(names, "author", "left_semi").select("event_date").distinct().collect()]
+    found = stored.select("event_date", "author").join(names.withColumn("erased", F.lit(True)), "author", "left").groupBy("event_date").agg(
+        F.count("erased").alias("erased"), F.count(F.lit(1)).alias("stored")).where("erased > 0").collect()
+    dates = [r.event_date for r in found]
     if not dates:
         return []
+    # Only read back as a whole, so these rows needn't be sorted by date yet.
     kept = _of_dates(stored, dates).join(names, "author", "left_anti").select(*_STORED.names)
-    write_store(kept, f"{aside}/comments", comment_event_date(), mode="overwrite", within=COMMENT_ORDER)
-    kept = read_store(spark, f"{aside}/comments", _STORED)
-    remaining = {r.event_date for r in kept.select("event_date").distinct().collect()}
+    kept.write.mode("overwrite").parquet(f"{aside}/comments")
+    kept = spark.read.schema(_STORED).parquet(f"{aside}/comments")
 
     sentiment = mention_sentiment(kept, lexicon, None, None, keywords, mode)
     series = _of_dates(spark.read.parquet(history), dates).drop("sentiment", "mention_count").withColumn("bucket", bucket_from_epoch_ms("x"))
     join_sentiment(series, sentiment).select(*SERIES_COLUMNS, "event_date").write.mode("overwrite").parquet(f"{aside}/history")
-    _list_dates(spark, [(d, d not in remaining) for d in dates], listed)
+    _list_dates(spark, [(r.event_date, r.erased == r.stored) for r in found], listed)
     _replace(spark, comment_store, history, aside, listed)
     remove_folder(spark, aside)
     return dates
