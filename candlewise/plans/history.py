@@ -43,10 +43,13 @@ def placed_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields)).add("partition", IntegerType()).add("offset", LongType())
 
 
-def new_rows(spark: SparkSession, messages: DataFrame, topic: str, schema: StructType, store: str, date: Column) -> DataFrame:
-    """Parsed messages of ``topic`` that ``store`` doesn't hold yet, each with its place and ``event_date``; written once."""
+def new_rows(spark: SparkSession, messages: DataFrame, topic: str, schema: StructType, store: str, date: Column,
+             first: int | None, last: int | None) -> DataFrame:
+    """Parsed messages of ``topic`` that ``store`` doesn't hold yet, each with its place and ``event_date``; written once.
+
+    ``first`` and ``last`` are the least and greatest offset of these messages, None if there are none.
+    """
     arrived = messages.where(F.col("topic") == topic).dropDuplicates(_PLACE)
-    first, last = arrived.agg(F.min("offset"), F.max("offset")).first()
     # Offsets rise with time, so only the latest files of the store are read.
     held = read_store(spark, store, placed_schema(schema)).where(F.col("offset").between(first, last)).select(*_PLACE)
     parsed = arrived.join(held, _PLACE, "left_anti").select(*_PLACE, parse_json(decode_value("value"), schema).alias("data"))
@@ -63,8 +66,11 @@ def refresh_history(spark: SparkSession, messages: DataFrame, lexicon: DataFrame
     failure gives the same tables. Runs on one history must follow one another.
     """
     make_folder(spark, log)
-    candles = new_rows(spark, messages, "binance", CANDLE_MESSAGE, candle_store, candle_event_date())
-    comments = new_rows(spark, messages, "reddit", COMMENT, comment_store, comment_event_date())
+    ends = {"binance": (None, None), "reddit": (None, None)}
+    for topic, first, last in messages.where(F.col("topic").isin(*ends)).groupBy("topic").agg(F.min("offset"), F.max("offset")).collect():
+        ends[topic] = first, last
+    candles = new_rows(spark, messages, "binance", CANDLE_MESSAGE, candle_store, candle_event_date(), *ends["binance"])
+    comments = new_rows(spark, messages, "reddit", COMMENT, comment_store, comment_event_date(), *ends["reddit"])
     note = lambda rows: rows.coalesce(1).write.mode("append").parquet(log)
     changed = candles.select("event_date").union(comments.select("event_date")).where("event_date is not null").distinct()
     note(changed.select(F.lit(uuid.uuid4().hex).alias("run"), "event_date", F.lit(False).alias("done")))
