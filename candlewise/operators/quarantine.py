quarantine_messages: parse each message once or twice instead of dozens of times

Symptom: finding a few faulty messages took more CPU than any other work on the topics.
Evidence: Spark moved the filter on the reason below the parsing and copied the JSON parser into it for every use of a field, 54 times for a comment. That one stage took 162 of 162 CPU seconds.
Fix: faulty messages come out as generated rows, which needs no filter, and only messages that lack a field in its own type are read as text as well.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1334 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 120 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5946 -> 388 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 338 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 977 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 86 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +21,15 @@ def _judged(messages: DataFrame, schema: StructType) -> DataFrame:
 
     As text, every value but a JSON null can be read. So a field that is there as text
     and missing with its own type has a bad value, and one that is missing in both
-    has none.
+    has none. A message with all fields in their own types isn't read as text.
     """
     text = decode_value("value")
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    read = messages.withColumns({"typed": parse_json(text, schema), "plain": parse_json(text, as_text)})
+    typed = messages.withColumn("typed", parse_json(text, schema))
+    complete = reduce(and_, [F.col(f"typed.{name}").isNotNull() for name in schema.fieldNames()])
+    read = typed.withColumn("complete", complete).withColumn("plain", F.when(~F.col("complete"), parse_json(text, as_text)))
     bad = [F.when(F.col(f"plain.{name}").isNotNull() & F.col(f"typed.{name}").isNull(), F.lit(name)) for name in sorted(schema.fieldNames())]
-    return read.select(*messages.columns, F.col("plain").isNotNull().alias("is_object"), F.array_compact(F.array(*bad)).alias("bad_fields"))
+    return read.select(*messages.columns, (F.col("complete") | F.col("plain").isNotNull()).alias("is_object"), F.array_compact(F.array(*bad)).alias("bad_fields"))
 
 
 def faulty_messages(messages: DataFrame, topics: Mapping[str, StructType] = TOPICS) -> DataFrame:
@@ -43,4 +47,6 @@ def faulty_messages(messages: DataFrame, topics: Mapping[str, StructType] = TOPI
     reason = (F.when(F.col("value").isNull(), "no_value").when(~F.col("is_object"), "not_object")
               .when(F.size("bad_fields") > 0, "bad_fields"))
     bad = F.when(F.col("is_object"), F.col("bad_fields")).otherwise(F.array().cast("array<string>"))
-    return found.select("topic", "partition", "offset", reason.alias("reason"), bad.alias("bad_fields"), "value").where("reason is not null")
+    # Not a filter on the reason: Spark would move it below the parsing and parse a message again for each field in it.
+    fault = F.when(reason.isNotNull(), F.array(F.struct(reason.alias("reason"), bad.alias("bad_fields"))))
+    return found.select("topic", "partition", "offset", F.inline(fault), "value")

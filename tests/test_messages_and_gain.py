@@ -52,6 +52,14 @@ def test_every_faulty_message_is_named(spark, scale):
     assert {(r.topic, r.partition, r.offset): (r.reason, r.bad_fields, r.value) for r in rows} == want and len(rows) == len(want) > 0
 
 
+def test_a_search_for_faults_parses_a_message_at_most_twice(spark):
+    faulty = faulty_messages(read_table(spark, data_dir("odd"), "topic_messages"))
+    steps = faulty._jdf.queryExecution().executedPlan().toString().splitlines()
+    parsing = [step for step in steps if "from_json" in step]
+    # Once with the fields' own types and once as text, for each of the two topics.
+    assert len(parsing) == 4 and not any("Filter" in step for step in parsing)
+
+
 def test_quarantined_rows_are_those_stored_with_losses(spark):
     folder = data_dir("odd")
     stored = parse_messages(read_table(spark, folder, "topic_messages").where("topic = 'binance'"), CANDLE_MESSAGE)
